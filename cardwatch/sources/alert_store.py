@@ -82,7 +82,23 @@ def initialise(spark: SparkSession, store: str, seed: DataFrame | None = None) -
     return 0
 
 
-def write_version(table: DataFrame, store: str, version: int) -> None:
+APPLIED = "_applied"
+
+
+def write_version(table: DataFrame, store: str, version: int, keep_extra: bool = False) -> None:
     """Write ``table`` as ``version``. Overwrites only that version's folder,
-    so a retried write of the same version replaces its own partial output."""
-    table.select(*ALERT_FIELDS).write.mode("overwrite").parquet(version_path(store, version))
+    so a retried write of the same version replaces its own partial output.
+    With ``keep_extra`` the ``_applied`` column (hashes of the messages
+    already applied to each alert) is stored too; readers of the table never
+    see it."""
+    cols = ALERT_FIELDS + ([APPLIED] if keep_extra and APPLIED in table.columns else [])
+    table.select(*cols).write.mode("overwrite").parquet(version_path(store, version))
+
+
+def read_versioned(spark: SparkSession, store: str, version: int) -> DataFrame:
+    """One version with its ``_applied`` column (empty where not recorded)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    schema = T.StructType(ALERT_TABLE.fields + [T.StructField(APPLIED, T.ArrayType(T.StringType()))])
+    t = spark.read.schema(schema).parquet(version_path(store, version))
+    return t.withColumn(APPLIED, F.coalesce(F.col(APPLIED), F.array().cast("array<string>")))
