@@ -165,3 +165,52 @@ def signal_overlap(alerts: DataFrame) -> DataFrame:
     """Flagged transactions counted by the exact set of signals naming them."""
     return (flagged_transactions(alerts).groupBy("signals")
             .agg(F.count(F.lit(1)).alias("transaction_count")))
+
+
+# The alert summary in DuckDB SQL over the ``card_alerts`` table.
+ALERT_STATS_SQL = """
+WITH per_type AS (
+    SELECT coalesce(signal_type, 'null') AS k, count(*) AS n
+    FROM card_alerts
+    GROUP BY 1
+)
+SELECT (SELECT count(*) FROM card_alerts) AS total_alerts,
+       (SELECT coalesce(map_from_entries(list({'key': k, 'value': n})), MAP {}) FROM per_type) AS by_signal_type,
+       (SELECT coalesce(round(avg(score), 3), 0.0) FROM card_alerts) AS avg_fraud_score
+"""
+
+# Alert counts per stored signal type, in DuckDB SQL.
+ALERTS_BY_SIGNAL_SQL = """
+SELECT signal_type, count(*) AS alert_count
+FROM card_alerts
+GROUP BY signal_type
+"""
+
+# The number of alerts the unfiltered listing matches, in DuckDB SQL.
+ALERTS_FILTERED_TOTAL_SQL = """
+SELECT count(*) AS total FROM card_alerts
+"""
+
+# One row per transaction named by any alert, in DuckDB SQL. Detection times
+# with an offset are read as instants; those without one are read as UTC.
+FLAGGED_TRANSACTIONS_SQL = """
+WITH named AS (
+    SELECT transaction_id, signal_type, score,
+           CASE WHEN regexp_matches(detected_at,
+                    '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+                THEN CASE WHEN regexp_matches(detected_at, '(Z|[+-]\\d{2}:\\d{2})$')
+                          THEN epoch_us(try_cast(detected_at AS TIMESTAMPTZ))
+                          ELSE epoch_us(try_cast(detected_at AS TIMESTAMP)) END
+           END AS detected_us
+    FROM card_alerts
+    WHERE transaction_id IS NOT NULL
+)
+SELECT transaction_id,
+       count(*) AS alert_count,
+       coalesce(list_sort(list_distinct(list(signal_type) FILTER (WHERE signal_type IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS signals,
+       max(score) AS max_score,
+       make_timestamp(min(detected_us)) AS first_detected_at
+FROM named
+GROUP BY transaction_id
+"""

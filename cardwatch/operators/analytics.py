@@ -342,3 +342,14 @@ def alert_reconciliation(alerts: DataFrame, tx: DataFrame) -> DataFrame:
                   F.col("stored_score") - F.col("computed_score"))
     return j.select("card_id", "window_start", status.alias("status"), "stored_alert_id", "stored_score",
                     F.when(F.col("_c"), F.col("computed_score")).alias("computed_score"), diff.alias("score_diff"))
+
+
+# Cards that transact but are missing from the card master, in DuckDB SQL.
+UNKNOWN_CARD_ACTIVITY_SQL = """
+SELECT t.card_id, count(DISTINCT t.transaction_id) AS transaction_count,
+       min(t.event_time) AS first_seen, max(t.event_time) AS last_seen
+FROM card_transactions t
+WHERE t.card_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM card_accounts a WHERE a.card_id = t.card_id)
+GROUP BY t.card_id
+"""

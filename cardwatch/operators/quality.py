@@ -66,3 +66,13 @@ def late_arrivals(tx: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS, bucket_
     return out.select("transaction_id", "card_id", "event_time", "ingested_at",
                       F.timestamp_micros("_wm").alias("watermark"),
                       F.floor((F.col("_wm") - F.col("_e")) / 1000).cast("long").alias("lateness_ms"))
+
+
+# Transaction ids delivered more than once, in DuckDB SQL over ``card_transactions``.
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT transaction_id, max(card_id) AS card_id, count(*) AS copies,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM card_transactions
+GROUP BY transaction_id
+HAVING count(*) > 1
+"""

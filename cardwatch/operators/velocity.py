@@ -89,3 +89,49 @@ def velocity_near_threshold(tx: DataFrame, threshold: int = THRESHOLD, margin: i
     the ones a lower threshold would start to alert on."""
     counts = window_counts(tx, size_s, slide_s)
     return counts.where(F.col("transaction_count").between(threshold - margin + 1, threshold))
+
+
+# The velocity alerts stated in DuckDB SQL over the ``card_transactions``
+# table: every row is expanded into the six windows holding it, and the last
+# row of each window (greatest event time, then id) names the alert.
+VELOCITY_ALERTS_SQL = """
+WITH usable AS (
+    SELECT card_id, transaction_id, amount, epoch_us(event_time) AS us
+    FROM card_transactions
+    WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+), placed AS (
+    SELECT u.*, (CAST(floor(us / 10000000) AS BIGINT) - k) * 10000000 AS ws
+    FROM usable u, range(0, 6) AS t(k)
+), ranked AS (
+    SELECT card_id, ws, transaction_id, amount,
+           count(*) OVER (PARTITION BY card_id, ws) AS n,
+           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC) AS rn
+    FROM placed
+)
+SELECT sha256(concat_ws('|', 'velocity', card_id, CAST(ws // 1000 AS VARCHAR),
+                        CAST((ws + 60000000) // 1000 AS VARCHAR))) AS alert_id,
+       transaction_id, card_id, amount, 'velocity' AS signal_type,
+       least(1.0, round((n - 10) / 10.0, 3)) AS score,
+       make_timestamp(ws) AS window_start,
+       make_timestamp(ws + 60000000) AS window_end,
+       make_timestamp(ws + 65000000) AS detected_at,
+       CAST(json_object('transaction_count', n, 'threshold', 10, 'window_seconds', 60) AS VARCHAR) AS details
+FROM ranked
+WHERE rn = 1 AND n > 10
+"""
+
+# Transactions per card and sliding window, in DuckDB SQL.
+WINDOW_COUNTS_SQL = """
+WITH usable AS (
+    SELECT card_id, epoch_us(event_time) AS us
+    FROM card_transactions
+    WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+), placed AS (
+    SELECT card_id, (CAST(floor(us / 10000000) AS BIGINT) - k) * 10000000 AS ws
+    FROM usable, range(0, 6) AS t(k)
+)
+SELECT card_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS transaction_count
+FROM placed
+GROUP BY card_id, ws
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import alert_queries as aq
 from cardwatch.operators import analytics as an
-from cardwatch.operators import deviation, geography, quality, records, signals, velocity
-from cardwatch.session import use_utc
+from cardwatch.operators import deviation, geography, profiles, quality, records, signals, upsert, velocity
+from cardwatch.session import scratch_path, use_utc
+from cardwatch.sources import alert_store, signal_store
 from cardwatch.sources.alert_store import scan_table
 from cardwatch.sources.tables import read_table, table_path
 
@@ -71,6 +72,71 @@ def all_alerts(spark, tables_dir):
     return signals.all_alerts(_tx(spark, tables_dir))
 
 
+def detect_and_store(spark, tables_dir, store, threshold=velocity.THRESHOLD, size_s=velocity.WINDOW_SECONDS,
+                     slide_s=velocity.SLIDE_SECONDS, sigmas=deviation.SIGMAS,
+                     max_gap_s=geography.MAX_GAP_SECONDS) -> int:
+    """Run the three signals over the history and upsert their alerts into
+    the alert table at ``store`` (created when missing); returns the version
+    written. Alert ids are deterministic, so a rerun adds no rows."""
+    alerts = signals.all_alerts(_tx(spark, tables_dir), threshold=threshold, size_s=size_s, slide_s=slide_s,
+                                sigmas=sigmas, max_gap_s=max_gap_s)
+    return signal_store.upsert(spark, store, alerts)
+
+
+def batch_detect_store(spark, tables_dir, store=None, runs=2, **params):
+    """The alert table after the detect-and-store job has run ``runs`` times
+    over the same history; it equals ``all_alerts``."""
+    store = store or scratch_path(spark, "detected-alerts")
+    for _ in range(runs):
+        detect_and_store(spark, tables_dir, store, **params)
+    return signal_store.read_table(spark, store)
+
+
+# Lead-in before a replayed range: the longest look-back of the signals
+# (the amount baseline's 600 s covers the 300 s country gap and the 60 s
+# velocity window).
+REPLAY_LEAD_IN_SECONDS = max(deviation.LOOKBACK_SECONDS, geography.MAX_GAP_SECONDS, velocity.WINDOW_SECONDS)
+
+
+def in_replay_range(start, end):
+    """Whether an alert belongs to the event-time range [start, end): velocity
+    windows ending in (start, end], and per-transaction alerts whose
+    transaction (the window end) lies in [start, end)."""
+    from pyspark.sql import functions as F
+    we = F.col("window_end")
+    is_velocity = F.col("signal_type") == "velocity"
+    cond = F.lit(True)
+    if start is not None:
+        s = F.lit(start).cast("timestamp")
+        cond = cond & F.when(is_velocity, we > s).otherwise(we >= s)
+    if end is not None:
+        e = F.lit(end).cast("timestamp")
+        cond = cond & F.when(is_velocity, we <= e).otherwise(we < e)
+    return cond
+
+
+def replay_range(spark, tables_dir, start=None, end=None, store=None):
+    """Rerun detection over the event-time range [start, end) of the history
+    (default: all of it) and upsert the alerts into the alert table at
+    ``store``; return the table's alerts that belong to the range.
+
+    Only the range and the lead-in before it are read: the range filter
+    reaches the Parquet scan. A replayed alert equals the alert of a full
+    run, and its id too, so replaying a range twice or overlapping ranges
+    adds no duplicates.
+    """
+    from pyspark.sql import functions as F
+    tx = _tx(spark, tables_dir)
+    if start is not None:
+        lead = F.lit(start).cast("timestamp") - F.expr(f"INTERVAL {REPLAY_LEAD_IN_SECONDS} SECONDS")
+        tx = tx.where(F.col("event_time") >= lead)
+    if end is not None:
+        tx = tx.where(F.col("event_time") < F.lit(end).cast("timestamp"))
+    store = store or scratch_path(spark, "replayed-alerts")
+    signal_store.upsert(spark, store, signals.all_alerts(tx).where(in_replay_range(start, end)))
+    return signal_store.read_table(spark, store).where(in_replay_range(start, end))
+
+
 def country_switch_matrix(spark, tables_dir):
     return geography.country_switch_matrix(geography.geography_alerts(_tx(spark, tables_dir)))
 
@@ -94,6 +160,26 @@ def alert_table_scan(spark, tables_dir, location=None):
     return scan_table(spark, location or table_path(tables_dir, "card_alerts"))
 
 
+def alert_upsert(spark, tables_dir, store=None, rejects_dir=None):
+    """Apply the alert feed to the stored alert table as one batch.
+
+    The new table is written as a new version of ``store``; until it is
+    finished the previous version (at first, the ``card_alerts`` table
+    itself) stays the table in force. Messages that cannot be applied are
+    written to ``rejects_dir`` with their raw text and a reason.
+    """
+    use_utc(spark)
+    store = store or scratch_path(spark, "alert-table")
+    v = alert_store.current_version(spark, store)
+    before = _alerts(spark, tables_dir) if v is None else alert_store.read_current(spark, store)
+    target = 1 if v is None else v + 1
+    feed = read_table(spark, tables_dir, "alert_feed")
+    rejects_dir = rejects_dir or f"{store}/rejects/{alert_store.VERSION_PREFIX}{target:012d}"
+    upsert.set_aside(feed).write.mode("overwrite").parquet(rejects_dir)
+    alert_store.write_version(upsert.apply_alert_messages(before, feed), store, target)
+    return alert_store.read_current(spark, store)
+
+
 def alerts_filter(spark, tables_dir, signal_type=None, card_id=None):
     return aq.alerts_filter(_alerts(spark, tables_dir), signal_type, card_id)
 
@@ -237,6 +323,13 @@ def card_profiles(spark, tables_dir):
     return an.card_profiles(_tx(spark, tables_dir))
 
 
+def card_profile_daily(spark, tables_dir, store=None):
+    """Card profiles day by day, each day's partition built from the
+    previous day's; written under ``store``."""
+    store = store or scratch_path(spark, "card-profile-daily")
+    return profiles.build_daily_profiles(spark, _tx(spark, tables_dir), store)
+
+
 def profile_check(spark, tables_dir):
     return an.profile_check(_tx(spark, tables_dir))
 
@@ -263,6 +356,15 @@ def alert_reconciliation(spark, tables_dir):
 
 # ---------------------------------------------------------------- quality
 
+def history_dedup(spark, tables_dir, location=None):
+    """Write the deduplicated history (first delivered copy per id, with its
+    number of copies) to ``location``, replacing any earlier output."""
+    use_utc(spark)
+    location = location or scratch_path(spark, "history-dedup")
+    quality.dedup_history(_tx(spark, tables_dir)).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
 def duplicate_transactions(spark, tables_dir):
     return quality.duplicate_transactions(_tx(spark, tables_dir))
 

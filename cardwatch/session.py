@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,16 +25,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that
     every executor can reach. Only when it is unset (a local session, as in
-    tests) is a fresh local folder chosen and recorded in the session.
+    tests) is a fresh local folder chosen and set as the context's
+    checkpoint folder, so later calls find it again.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         root = tempfile.mkdtemp(prefix="cardwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else root
     return root.rstrip("/")
 
 
@@ -41,10 +46,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "cardwatch", cores: int = 8) -> SparkSession:
+def local_session(app: str = "cardwatch", cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for the command line and tests."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
@@ -55,3 +63,25 @@ def local_session(app: str = "cardwatch", cores: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED = "cardwatch.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (stateful and
+    per-window functions run there), once per session."""
+    if spark.conf.get(_SHIPPED, "") == "1":
+        return
+    import cardwatch
+    root = os.path.dirname(os.path.abspath(cardwatch.__file__))
+    folder = tempfile.mkdtemp(prefix="cardwatch-pkg-")
+    archive = os.path.join(folder, "cardwatch.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED, "1")

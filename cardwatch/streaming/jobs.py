@@ -19,7 +19,8 @@ from cardwatch.schemas import ALERT_FEED, ALERT_FIELDS, TRANSACTION_FEED
 from cardwatch.sources import alert_store
 from cardwatch.streaming import stateful
 from cardwatch.streaming import velocity as sv
-from cardwatch.streaming.source import EARLIEST, file_messages, ship_package
+from cardwatch.session import ship_package
+from cardwatch.streaming.source import EARLIEST, file_messages
 
 
 def transaction_messages(spark: SparkSession, topic_dir: str, starting=EARLIEST, files_per_trigger: int | None = 1):
