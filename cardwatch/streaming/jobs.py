@@ -4,7 +4,7 @@ alert records out, each with its own checkpoint.
 Every ``run_*`` function starts its query, runs it until the source holds
 nothing more (``processAllAvailable``), stops it and returns the progress
 reports; started again with the same checkpoint it resumes where it left
-off. ``start_*`` functions return the running query for long-lived use.
+off.
 """
 
 from __future__ import annotations
