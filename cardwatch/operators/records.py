@@ -54,24 +54,34 @@ def with_reasons(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("event_time", F.when(F.col("parse_ok"), et)).withColumn("reasons", reasons)
 
 
+def keep_rows(df: DataFrame, condition, columns: list) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    The test runs inside a generator rather than as a filter. A filter would
+    be pushed below the projection that parses each message, and Catalyst
+    would then inline the parse once per field the test reads (dozens of
+    JSON parses per row); the generator reads the fields parsed once."""
+    packed = F.explode(F.when(condition, F.array(F.struct(*columns)))).alias("_row")
+    return df.select(packed).select("_row.*")
+
+
 def validate_transactions(decoded: DataFrame) -> DataFrame:
     """Messages satisfying the record model, defaults filled
     (currency INR, label false) and event time parsed."""
     checked = with_reasons(decoded)
-    ok = checked.where(F.size("reasons") == 0)
-    return ok.select(
+    return keep_rows(checked, F.size("reasons") == 0, [
         "transaction_id", "card_id", "amount",
         F.coalesce("currency", F.lit(DEFAULT_CURRENCY)).alias("currency"),
         "merchant", "country", "city", "event_time",
         F.coalesce("is_fraud_label", F.lit(False)).alias("is_fraud_label"),
         *[c for c in checked.columns if c.startswith("kafka_") and c not in ("kafka_key", "kafka_value")],
-    )
+    ])
 
 
 def transaction_rejects(decoded: DataFrame) -> DataFrame:
     """The quarantine side: rejected messages with raw text and reasons."""
     checked = with_reasons(decoded)
-    return checked.where(F.size("reasons") > 0).select("kafka_partition", "kafka_offset", "kafka_value", "reasons")
+    return keep_rows(checked, F.size("reasons") > 0, ["kafka_partition", "kafka_offset", "kafka_value", "reasons"])
 
 
 def event_time_parse(decoded: DataFrame) -> DataFrame:
