@@ -25,11 +25,18 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def configure(spark: SparkSession) -> None:
     """Session settings for stateful streaming: UTC, RocksDB state (spills
-    to local disk, checkpointed incrementally) and a long progress history."""
+    to local disk) with changelog checkpointing, and a long progress history.
+
+    With changelog checkpointing a micro-batch commits only the state rows
+    it changed; full snapshots are uploaded by background maintenance
+    instead of on every batch. Settings the session already holds are kept."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider") \
             or not spark.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
 
 
