@@ -1,0 +1,142 @@
+"""Amount-deviation and geography signals on a stream, micro-batch by
+micro-batch, with the batch operators doing the scoring.
+
+Each micro-batch (``foreachBatch``) works on a small buffer table: the
+accepted rows still needed, i.e. rows not yet scored and scored rows within
+the 600 s lookback of the watermark. The watermark is the greatest event time
+of earlier micro-batches minus the delay, as Spark's own. A micro-batch
+
+1. drops its rows at or below the watermark as late (they are reported) and
+   rows whose transaction id is already buffered;
+2. moves the watermark on to the greatest event time seen so far minus the
+   delay, and scores every buffered row at or below it: any row that could
+   still change such a row's baseline would arrive late and be dropped;
+3. writes the alerts and the new buffer as version ``batch_id``.
+
+Scoring runs the batch window operators, partitioned by card and event-time
+bucket, over the buffer, so a card holding a large share of the stream is
+sorted and scanned by Spark like any other rather than held as one group's
+state. Each version is written whole under its batch id and read back from
+the newest finished version before it, so a retried micro-batch recomputes
+the same answer and a restart resumes from the last finished batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardwatch.functions.text import norm_country
+from cardwatch.operators import deviation, geography
+from cardwatch.schemas import SIGNAL_ALERT_FIELDS
+from cardwatch.sources.alert_store import version_path, versions
+
+BUFFER_SCHEMA = ("transaction_id string, card_id string, event_time timestamp, amount double, "
+                 "country string, scored boolean")
+MARK_SCHEMA = "max_event_time timestamp"
+LATE_COLUMNS = ["transaction_id", "card_id", "amount", "event_time", "kafka_partition", "kafka_offset"]
+
+
+def _latest_before(spark: SparkSession, store: str, batch_id: int) -> int | None:
+    found = [v for v in versions(spark, store) if v < batch_id]
+    return found[-1] if found else None
+
+
+def _interval(seconds: int):
+    return F.expr(f"INTERVAL {int(seconds)} SECONDS")
+
+
+def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
+                delay_s: int = 5, lookback_s: int = deviation.LOOKBACK_SECONDS,
+                max_gap_s: int = geography.MAX_GAP_SECONDS) -> None:
+    """One micro-batch of accepted transactions (see the module text)."""
+    buffers, marks = f"{state_dir}/buffer", f"{state_dir}/marks"
+    prev = _latest_before(spark, buffers, batch_id)
+    prev_mark = _latest_before(spark, marks, batch_id)
+    prior_max = None
+    if prev_mark is not None:
+        prior_max = spark.read.schema(MARK_SCHEMA).parquet(version_path(marks, prev_mark)).first()[0]
+    if prev is None:
+        buffer = spark.createDataFrame([], BUFFER_SCHEMA)
+    else:
+        buffer = spark.read.schema(BUFFER_SCHEMA).parquet(version_path(buffers, prev))
+
+    rows = batch.select("transaction_id", "card_id", "event_time", "amount",
+                        norm_country("country").alias("country"), "kafka_partition", "kafka_offset").persist()
+    try:
+        _score(spark, rows, prior_max, buffer, batch_id, buffers, marks, out_dir, delay_s, lookback_s, max_gap_s)
+    finally:
+        rows.unpersist()
+
+
+def _score(spark, rows, prior_max, buffer, batch_id, buffers, marks, out_dir, delay_s, lookback_s, max_gap_s):
+    batch_max = rows.agg(F.max("event_time")).first()[0]
+    new_max = max([t for t in (prior_max, batch_max) if t is not None], default=None)
+    if new_max is None:
+        return
+    wm = None if prior_max is None else F.lit(prior_max) - _interval(delay_s)
+    wm_next = F.lit(new_max) - _interval(delay_s)
+
+    late = rows.where(F.col("event_time") <= wm) if wm is not None else rows.limit(0)
+    on_time = rows.where(F.col("event_time") > wm) if wm is not None else rows
+    arrival = F.struct("kafka_partition", "kafka_offset")
+    firsts = (on_time.groupBy("transaction_id")
+              .agg(F.min_by(F.struct("card_id", "event_time", "amount", "country"), arrival).alias("r"))
+              .select("transaction_id", "r.*"))
+    fresh = (firsts.join(buffer.select("transaction_id"), "transaction_id", "left_anti")
+             .withColumn("scored", F.lit(False)))
+    pool = buffer.unionByName(fresh).persist()
+    try:
+        due = pool.where(~F.col("scored") & (F.col("event_time") <= wm_next)).select("transaction_id")
+        context = pool.where(F.col("event_time") <= wm_next)
+        stats = deviation.rolling_amount_stats(context, lookback_s).join(due, "transaction_id", "left_semi")
+        dev = deviation.deviation_from_stats(stats, lookback_s=lookback_s, detected_at=F.current_timestamp())
+        changes = geography.country_changes(context, max_gap_s).join(due, "transaction_id", "left_semi")
+        geo = geography.geography_from_changes(changes, max_gap_s, detected_at=F.current_timestamp())
+        alerts = dev.unionByName(geo).select(*SIGNAL_ALERT_FIELDS)
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/b={batch_id}")
+        late.select(*LATE_COLUMNS).withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").parquet(f"{out_dir}/late/b={batch_id}")
+        keep = pool.select(
+            "transaction_id", "card_id", "event_time", "amount", "country",
+            (F.col("scored") | (F.col("event_time") <= wm_next)).alias("scored"))
+        keep = keep.where(~F.col("scored") | (F.col("event_time") > wm_next - _interval(lookback_s)))
+        keep.write.mode("overwrite").parquet(version_path(buffers, batch_id))
+        spark.createDataFrame([(new_max,)], MARK_SCHEMA).write.mode("overwrite").parquet(version_path(marks, batch_id))
+    finally:
+        pool.unpersist()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    from cardwatch.sources.alert_store import _fs
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def start_card_signals(tx: DataFrame, state_dir: str, out_dir: str, checkpoint: str, delay_s: int = 5):
+    """Start the job over a stream of accepted transactions; returns the
+    running query. Alerts land under ``out_dir/alerts``, late rows under
+    ``out_dir/late``, one folder per micro-batch."""
+    spark = tx.sparkSession
+    written = []
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        score_batch(spark, batch, batch_id, state_dir, out_dir, delay_s)
+        # Buffer versions this query wrote and no longer needs (a retry of
+        # the next batch reads the newest one before it) are removed.
+        written.append(batch_id)
+        while len(written) > 2:
+            old = written.pop(0)
+            _remove(spark, version_path(f"{state_dir}/buffer", old))
+            _remove(spark, version_path(f"{state_dir}/marks", old))
+
+    return tx.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Alerts written by the job (empty when none were written)."""
+    from cardwatch.schemas import SIGNAL_ALERT
+    from cardwatch.sources.alert_store import path_exists
+    if not path_exists(spark, f"{out_dir}/alerts"):
+        return spark.createDataFrame([], SIGNAL_ALERT)
+    return spark.read.schema(SIGNAL_ALERT).parquet(f"{out_dir}/alerts").select(*SIGNAL_ALERT_FIELDS)

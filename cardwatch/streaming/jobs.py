@@ -17,7 +17,7 @@ from cardwatch.operators import analytics, records, upsert
 from cardwatch.operators.alert_queries import alert_rollup
 from cardwatch.schemas import ALERT_FEED, ALERT_FIELDS, TRANSACTION_FEED
 from cardwatch.sources import alert_store
-from cardwatch.streaming import stateful
+from cardwatch.streaming import incremental, stateful
 from cardwatch.streaming import velocity as sv
 from cardwatch.session import ship_package
 from cardwatch.streaming.source import EARLIEST, file_messages
@@ -127,8 +127,23 @@ def run_card_signals(spark, topic_dir, out_dir, checkpoint, files_per_trigger=1)
 
 
 def read_card_signals(spark, out_dir, signal_type=None) -> DataFrame:
-    out = spark.read.parquet(out_dir)
-    alerts = stateful.alerts_from_output(out)
+    alerts = stateful.alerts_from_output(spark.read.parquet(out_dir))
+    return alerts if signal_type is None else alerts.where(F.col("signal_type") == signal_type)
+
+
+def run_card_signals_incremental(spark, topic_dir, out_dir, checkpoint, files_per_trigger=1):
+    """The same two signals scored micro-batch by micro-batch by the batch
+    window operators over a buffer table of recent rows (``incremental``).
+    For streams where one card carries a large share of the traffic: its
+    rows are sorted and scanned by Spark instead of held in one group's
+    state. Alerts and late rows land under ``out_dir``."""
+    tx = records.accepted_transactions(transaction_messages(spark, topic_dir, EARLIEST, files_per_trigger))
+    q = incremental.start_card_signals(tx, f"{out_dir}/_state", out_dir, checkpoint)
+    return sv.drain(q)
+
+
+def read_card_signals_incremental(spark, out_dir, signal_type=None) -> DataFrame:
+    alerts = incremental.read_alerts(spark, out_dir)
     return alerts if signal_type is None else alerts.where(F.col("signal_type") == signal_type)
 
 
