@@ -27,6 +27,20 @@ def first_delivered(tx: DataFrame, columns: list[str] | None = None) -> DataFram
             .select("transaction_id", *[F.col(f"_r.{c}").alias(c) for c in columns]))
 
 
+def signal_rows(tx: DataFrame) -> DataFrame:
+    """The first delivery of each transaction with the columns the
+    per-transaction signals read (card, event time, amount, country).
+
+    The deviation and geography signals both start here, so when they run
+    in one plan the scan, the shuffle by ``transaction_id`` and the
+    aggregate are the same subplan and Spark computes them once."""
+    cols = ["transaction_id", "card_id", "event_time", "amount",
+            F.col("country") if "country" in tx.columns else F.lit(None).cast("string").alias("country")]
+    if "ingested_at" in tx.columns:
+        cols.append("ingested_at")
+    return first_delivered(tx.select(*cols), ["card_id", "event_time", "amount", "country"])
+
+
 def lookback_buckets(rows: DataFrame, time_col: str, lookback: int, bucket: int) -> DataFrame:
     """Spread each card's rows over event-time buckets so no card lands in one task.
 
