@@ -214,3 +214,17 @@ SELECT transaction_id,
 FROM named
 GROUP BY transaction_id
 """
+
+# The ten cards with the most alerts (ties by card id), in DuckDB SQL.
+TOP_ALERTED_CARDS_SQL = """
+WITH counts AS (
+    SELECT card_id, count(*) AS alert_count
+    FROM card_alerts
+    WHERE card_id IS NOT NULL
+    GROUP BY card_id
+)
+SELECT CAST(row_number() OVER (ORDER BY alert_count DESC, card_id ASC) AS INTEGER) AS rank,
+       card_id, alert_count
+FROM counts
+QUALIFY rank <= 10
+"""

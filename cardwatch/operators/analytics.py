@@ -353,3 +353,22 @@ WHERE t.card_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM card_accounts a WHERE a.card_id = t.card_id)
 GROUP BY t.card_id
 """
+
+# Each merchant's share of flagged transactions, in DuckDB SQL; the first
+# delivered copy of a transaction gives its merchant.
+MERCHANT_FLAG_RATE_SQL = """
+WITH one AS (
+    SELECT transaction_id, merchant
+    FROM card_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+),
+flagged AS (
+    SELECT DISTINCT transaction_id FROM card_alerts WHERE transaction_id IS NOT NULL
+)
+SELECT lower(regexp_replace(o.merchant, '^\\s+|\\s+$', '', 'g')) AS merchant,
+       count(*) AS transaction_count,
+       count(f.transaction_id) AS flagged_count,
+       count(f.transaction_id) / count(*) AS flag_rate
+FROM one o LEFT JOIN flagged f ON o.transaction_id = f.transaction_id
+GROUP BY 1
+"""
