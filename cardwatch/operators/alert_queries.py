@@ -228,3 +228,43 @@ SELECT CAST(row_number() OVER (ORDER BY alert_count DESC, card_id ASC) AS INTEGE
 FROM counts
 QUALIFY rank <= 10
 """
+
+# Score distribution per stored signal type, in DuckDB SQL.
+SIGNAL_SCORE_SUMMARY_SQL = """
+SELECT signal_type,
+       count(*) AS alert_count,
+       count(score) AS scored_count,
+       min(score) AS min_score,
+       max(score) AS max_score,
+       avg(score) AS avg_score,
+       count(*) FILTER (WHERE score < 0 OR score > 1) AS out_of_range_count
+FROM card_alerts
+GROUP BY signal_type
+"""
+
+# Per-card alert summary in DuckDB SQL; detection times are read as in
+# FLAGGED_TRANSACTIONS_SQL.
+CARD_ALERT_SUMMARY_SQL = """
+WITH named AS (
+    SELECT card_id, transaction_id, signal_type, score,
+           CASE WHEN regexp_matches(detected_at,
+                    '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+                THEN CASE WHEN regexp_matches(detected_at, '(Z|[+-]\\d{2}:\\d{2})$')
+                          THEN epoch_us(try_cast(detected_at AS TIMESTAMPTZ))
+                          ELSE epoch_us(try_cast(detected_at AS TIMESTAMP)) END
+           END AS detected_us
+    FROM card_alerts
+    WHERE card_id IS NOT NULL
+)
+SELECT card_id,
+       count(*) AS alert_count,
+       count(DISTINCT transaction_id) AS transaction_count,
+       count(*) FILTER (WHERE signal_type = 'velocity') AS velocity_count,
+       count(*) FILTER (WHERE signal_type = 'amount_deviation') AS amount_deviation_count,
+       count(*) FILTER (WHERE signal_type = 'geography') AS geography_count,
+       max(score) AS max_score,
+       make_timestamp(min(detected_us)) AS first_detected_at,
+       make_timestamp(max(detected_us)) AS last_detected_at
+FROM named
+GROUP BY card_id
+"""

@@ -372,3 +372,17 @@ SELECT lower(regexp_replace(o.merchant, '^\\s+|\\s+$', '', 'g')) AS merchant,
 FROM one o LEFT JOIN flagged f ON o.transaction_id = f.transaction_id
 GROUP BY 1
 """
+
+# Transactions outside the card's registered home country, in DuckDB SQL.
+HOME_COUNTRY_CHECK_SQL = """
+WITH one AS (
+    SELECT transaction_id, card_id, event_time, country
+    FROM card_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+)
+SELECT o.transaction_id, o.card_id, o.event_time,
+       upper(trim(o.country)) AS country, upper(trim(a.home_country)) AS home_country
+FROM one o JOIN card_accounts a ON o.card_id = a.card_id
+WHERE o.card_id IS NOT NULL AND o.country IS NOT NULL AND a.home_country IS NOT NULL
+  AND upper(trim(o.country)) <> upper(trim(a.home_country))
+"""
