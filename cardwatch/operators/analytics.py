@@ -386,3 +386,47 @@ FROM one o JOIN card_accounts a ON o.card_id = a.card_id
 WHERE o.card_id IS NOT NULL AND o.country IS NOT NULL AND a.home_country IS NOT NULL
   AND upper(trim(o.country)) <> upper(trim(a.home_country))
 """
+
+# Confusion counts, precision and recall of each stored signal type against
+# the fraud labels, in DuckDB SQL.
+LABEL_EVALUATION_SQL = """
+WITH u AS (
+    SELECT transaction_id, bool_or(coalesce(is_fraud_label, false)) AS fraud
+    FROM card_transactions
+    GROUP BY transaction_id
+),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE fraud) AS f FROM u),
+types AS (SELECT DISTINCT signal_type FROM card_alerts WHERE signal_type IS NOT NULL),
+flags AS (
+    SELECT DISTINCT signal_type, transaction_id
+    FROM card_alerts
+    WHERE signal_type IS NOT NULL AND transaction_id IS NOT NULL
+),
+hits AS (
+    SELECT fl.signal_type, count(*) FILTER (WHERE u.fraud) AS tp, count(*) FILTER (WHERE NOT u.fraud) AS fp
+    FROM flags fl JOIN u ON fl.transaction_id = u.transaction_id
+    GROUP BY fl.signal_type
+)
+SELECT t.signal_type,
+       coalesce(h.tp, 0) AS tp,
+       coalesce(h.fp, 0) AS fp,
+       tot.f - coalesce(h.tp, 0) AS fn,
+       tot.n - tot.f - coalesce(h.fp, 0) AS tn,
+       CASE WHEN coalesce(h.tp, 0) + coalesce(h.fp, 0) = 0 THEN NULL
+            ELSE coalesce(h.tp, 0) / (coalesce(h.tp, 0) + coalesce(h.fp, 0)) END AS precision,
+       CASE WHEN tot.f = 0 THEN NULL ELSE coalesce(h.tp, 0) / tot.f END AS recall
+FROM types t CROSS JOIN tot LEFT JOIN hits h ON h.signal_type = t.signal_type
+"""
+
+# Each stored alert with the transaction it names, in DuckDB SQL.
+ALERT_HISTORY_JOIN_SQL = """
+WITH one AS (
+    SELECT transaction_id, event_time, amount, country, merchant
+    FROM card_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+)
+SELECT a.alert_id, a.transaction_id, a.card_id, a.signal_type, a.score,
+       o.transaction_id IS NOT NULL AS tx_found,
+       o.event_time AS tx_event_time, o.amount AS tx_amount, o.country AS tx_country, o.merchant AS tx_merchant
+FROM card_alerts a LEFT JOIN one o ON a.transaction_id = o.transaction_id
+"""
