@@ -430,3 +430,82 @@ SELECT a.alert_id, a.transaction_id, a.card_id, a.signal_type, a.score,
        o.event_time AS tx_event_time, o.amount AS tx_amount, o.country AS tx_country, o.merchant AS tx_merchant
 FROM card_alerts a LEFT JOIN one o ON a.transaction_id = o.transaction_id
 """
+
+# Rows per 60 s event-time bucket with a running total, in DuckDB SQL.
+THROUGHPUT_SQL = """
+WITH b AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 60000000.0) AS BIGINT) * 60000000) AS bucket_start
+    FROM card_transactions
+    WHERE event_time IS NOT NULL
+)
+SELECT bucket_start,
+       count(*) AS transaction_count,
+       count(*) / 60.0 AS per_second,
+       CAST(sum(count(*)) OVER (ORDER BY bucket_start) AS BIGINT) AS cumulative_count
+FROM b
+GROUP BY bucket_start
+"""
+
+# Share of distinct transactions flagged by any alert per 60 s bucket, in
+# DuckDB SQL.
+FRAUD_RATE_SQL = """
+WITH one AS (
+    SELECT transaction_id, event_time
+    FROM card_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+),
+flagged AS (SELECT DISTINCT transaction_id FROM card_alerts WHERE transaction_id IS NOT NULL),
+b AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(o.event_time) / 60000000.0) AS BIGINT) * 60000000) AS bucket_start,
+           f.transaction_id IS NOT NULL AS is_flagged
+    FROM one o LEFT JOIN flagged f ON o.transaction_id = f.transaction_id
+    WHERE o.event_time IS NOT NULL
+)
+SELECT bucket_start,
+       count(*) AS transaction_count,
+       count(*) FILTER (WHERE is_flagged) AS flagged_count,
+       count(*) FILTER (WHERE is_flagged) / count(*) AS fraud_rate
+FROM b
+GROUP BY bucket_start
+"""
+
+# Nearest-rank p50, p95 and p99 of detection latency per signal type, in
+# DuckDB SQL: pX is the smallest latency with at least X% of the signal's
+# latencies at or below it.
+DETECTION_LATENCY_SQL = """
+WITH a AS (
+    SELECT signal_type, transaction_id,
+           CASE WHEN regexp_matches(detected_at,
+                    '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+                THEN CASE WHEN regexp_matches(detected_at, '(Z|[+-]\\d{2}:\\d{2})$')
+                          THEN epoch_us(try_cast(detected_at AS TIMESTAMPTZ))
+                          ELSE epoch_us(try_cast(detected_at AS TIMESTAMP)) END
+           END AS detected_us
+    FROM card_alerts
+    WHERE signal_type IS NOT NULL AND transaction_id IS NOT NULL
+),
+t AS (
+    SELECT transaction_id, min(epoch_us(event_time)) AS event_us
+    FROM card_transactions
+    WHERE event_time IS NOT NULL
+    GROUP BY transaction_id
+),
+lat AS (
+    SELECT a.signal_type, CAST(floor((a.detected_us - t.event_us) / 1000.0) AS BIGINT) AS latency_ms
+    FROM a JOIN t ON a.transaction_id = t.transaction_id
+    WHERE a.detected_us IS NOT NULL
+),
+ranked AS (
+    SELECT signal_type, latency_ms,
+           row_number() OVER (PARTITION BY signal_type ORDER BY latency_ms) AS rn,
+           count(*) OVER (PARTITION BY signal_type) AS n
+    FROM lat
+)
+SELECT signal_type,
+       max(n) AS alert_count,
+       min(latency_ms) FILTER (WHERE 100 * rn >= 50 * n) AS p50_ms,
+       min(latency_ms) FILTER (WHERE 100 * rn >= 95 * n) AS p95_ms,
+       min(latency_ms) FILTER (WHERE 100 * rn >= 99 * n) AS p99_ms
+FROM ranked
+GROUP BY signal_type
+"""
