@@ -135,3 +135,43 @@ SELECT card_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000
 FROM placed
 GROUP BY card_id, ws
 """
+
+# Windows holding 8 to 10 transactions (threshold 10, margin 3), in DuckDB SQL.
+VELOCITY_NEAR_THRESHOLD_SQL = """
+WITH usable AS (
+    SELECT card_id, epoch_us(event_time) AS us
+    FROM card_transactions
+    WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+), placed AS (
+    SELECT card_id, (CAST(floor(us / 10000000) AS BIGINT) - k) * 10000000 AS ws
+    FROM usable, range(0, 6) AS t(k)
+)
+SELECT card_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS transaction_count
+FROM placed
+GROUP BY card_id, ws
+HAVING count(*) BETWEEN 8 AND 10
+"""
+
+# The last row of each card and sliding window, in DuckDB SQL. Copies of
+# one id should carry one payload; where they do not, the greatest amount
+# (null lowest) is taken, as the Spark aggregate does.
+WINDOW_LAST_TRANSACTION_SQL = """
+WITH usable AS (
+    SELECT card_id, transaction_id, amount, event_time, epoch_us(event_time) AS us
+    FROM card_transactions
+    WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+), placed AS (
+    SELECT u.*, (CAST(floor(us / 10000000) AS BIGINT) - k) * 10000000 AS ws
+    FROM usable u, range(0, 6) AS t(k)
+), ranked AS (
+    SELECT card_id, ws, transaction_id, event_time, amount,
+           count(*) OVER (PARTITION BY card_id, ws) AS n,
+           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC, amount DESC NULLS LAST) AS rn
+    FROM placed
+)
+SELECT card_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       transaction_id, event_time, amount, n
+FROM ranked
+WHERE rn = 1
+"""
