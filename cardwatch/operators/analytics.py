@@ -509,3 +509,34 @@ SELECT signal_type,
 FROM ranked
 GROUP BY signal_type
 """
+
+# Card spending profiles over the first delivered copy of each transaction,
+# in DuckDB SQL.
+CARD_PROFILES_SQL = """
+WITH one AS (
+    SELECT *
+    FROM card_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+),
+c AS (SELECT * FROM one WHERE card_id IS NOT NULL),
+per_country AS (
+    SELECT card_id, upper(trim(country)) AS cty, count(*) AS k
+    FROM c WHERE country IS NOT NULL
+    GROUP BY 1, 2
+),
+home AS (
+    SELECT card_id, cty
+    FROM per_country
+    QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY k DESC, cty ASC) = 1
+)
+SELECT c.card_id,
+       count(*) AS transaction_count,
+       avg(c.amount) FILTER (WHERE c.amount > 0 AND NOT isnan(c.amount) AND NOT isinf(c.amount)) AS mean_amount,
+       stddev_samp(c.amount) FILTER (WHERE c.amount > 0 AND NOT isnan(c.amount) AND NOT isinf(c.amount))
+           AS stddev_amount,
+       any_value(h.cty) AS home_country,
+       min(c.event_time) AS first_seen,
+       max(c.event_time) AS last_seen
+FROM c LEFT JOIN home h ON c.card_id = h.card_id
+GROUP BY c.card_id
+"""

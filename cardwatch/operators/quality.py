@@ -76,3 +76,21 @@ FROM card_transactions
 GROUP BY transaction_id
 HAVING count(*) > 1
 """
+
+# Messages delivered more than once, in DuckDB SQL.
+FEED_REDELIVERIES_SQL = """
+WITH r AS (
+    SELECT kafka_key, kafka_value, kafka_partition, kafka_offset,
+           row_number() OVER w AS rn,
+           count(*) OVER g AS copies,
+           min(kafka_timestamp) OVER g AS first_arrival,
+           max(kafka_timestamp) OVER g AS last_arrival
+    FROM transaction_feed
+    WINDOW g AS (PARTITION BY kafka_key, kafka_value),
+           w AS (PARTITION BY kafka_key, kafka_value ORDER BY kafka_timestamp, kafka_partition, kafka_offset)
+)
+SELECT kafka_key, kafka_value, copies, first_arrival, last_arrival,
+       kafka_partition AS first_partition, kafka_offset AS first_offset
+FROM r
+WHERE rn = 1 AND copies > 1
+"""
