@@ -68,7 +68,7 @@ def canonical(df, columns=None):
         if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
             v = v.tolist()
         if isinstance(v, float):
-            return round(v, 6)
+            return v
         if isinstance(v, dict):
             return tuple(sorted((k, value(x)) for k, x in v.items()))
         if isinstance(v, (list, tuple)):
@@ -77,3 +77,25 @@ def canonical(df, columns=None):
 
     rows = [tuple(value(v) for v in row) for row in df[columns].itertuples(index=False, name=None)]
     return sorted(rows, key=repr)
+
+
+def same_rows(got, expected) -> bool:
+    """Canonical rows of two pandas frames equal, floats within 1e-9
+    relative (so a sum taken in another order still matches)."""
+    import math
+
+    def coarse(row):
+        return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+    a = sorted(canonical(got), key=coarse)
+    b = sorted(canonical(expected), key=coarse)
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
