@@ -268,3 +268,44 @@ SELECT card_id,
 FROM named
 GROUP BY card_id
 """
+
+# Cards hit by two or more of the three signals within one UTC hour of
+# detection, in DuckDB SQL; detection times are read as in
+# FLAGGED_TRANSACTIONS_SQL.
+MULTI_SIGNAL_CARDS_SQL = """
+WITH named AS (
+    SELECT card_id, signal_type,
+           CASE WHEN regexp_matches(detected_at,
+                    '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+                THEN CASE WHEN regexp_matches(detected_at, '(Z|[+-]\\d{2}:\\d{2})$')
+                          THEN epoch_us(try_cast(detected_at AS TIMESTAMPTZ))
+                          ELSE epoch_us(try_cast(detected_at AS TIMESTAMP)) END
+           END AS detected_us
+    FROM card_alerts
+    WHERE card_id IS NOT NULL AND signal_type IN ('velocity', 'amount_deviation', 'geography')
+)
+SELECT card_id,
+       make_timestamp(CAST(floor(detected_us / 3600000000.0) AS BIGINT) * 3600000000) AS hour_start,
+       list_sort(list_distinct(list(signal_type))) AS signals,
+       count(*) AS alert_count
+FROM named
+WHERE detected_us IS NOT NULL
+GROUP BY 1, 2
+HAVING count(DISTINCT signal_type) >= 2
+"""
+
+# Flagged transactions counted by the exact set of signals naming them, in
+# DuckDB SQL.
+SIGNAL_OVERLAP_SQL = """
+WITH per_tx AS (
+    SELECT transaction_id,
+           coalesce(list_sort(list_distinct(list(signal_type) FILTER (WHERE signal_type IS NOT NULL))),
+                    CAST([] AS VARCHAR[])) AS signals
+    FROM card_alerts
+    WHERE transaction_id IS NOT NULL
+    GROUP BY transaction_id
+)
+SELECT signals, count(*) AS transaction_count
+FROM per_tx
+GROUP BY signals
+"""
