@@ -309,3 +309,25 @@ SELECT signals, count(*) AS transaction_count
 FROM per_tx
 GROUP BY signals
 """
+
+# Alert count and score sum per one-minute detection bucket and signal type,
+# in DuckDB SQL; detection times are read as in FLAGGED_TRANSACTIONS_SQL.
+ALERT_ROLLUP_SQL = """
+WITH named AS (
+    SELECT signal_type, score,
+           CASE WHEN regexp_matches(detected_at,
+                    '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+                THEN CASE WHEN regexp_matches(detected_at, '(Z|[+-]\\d{2}:\\d{2})$')
+                          THEN epoch_us(try_cast(detected_at AS TIMESTAMPTZ))
+                          ELSE epoch_us(try_cast(detected_at AS TIMESTAMP)) END
+           END AS detected_us
+    FROM card_alerts
+)
+SELECT make_timestamp(CAST(floor(detected_us / 60000000.0) AS BIGINT) * 60000000) AS bucket_start,
+       signal_type,
+       count(*) AS alert_count,
+       coalesce(sum(score), 0.0) AS score_sum
+FROM named
+WHERE detected_us IS NOT NULL
+GROUP BY 1, 2
+"""

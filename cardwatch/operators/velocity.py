@@ -120,6 +120,34 @@ FROM ranked
 WHERE rn = 1 AND n > 10
 """
 
+# The velocity alerts over tumbling one-minute windows, in DuckDB SQL: each
+# row lies in exactly one window.
+VELOCITY_TUMBLING_SQL = """
+WITH usable AS (
+    SELECT card_id, transaction_id, amount, epoch_us(event_time) AS us
+    FROM card_transactions
+    WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+), placed AS (
+    SELECT u.*, CAST(floor(us / 60000000) AS BIGINT) * 60000000 AS ws
+    FROM usable u
+), ranked AS (
+    SELECT card_id, ws, transaction_id, amount,
+           count(*) OVER (PARTITION BY card_id, ws) AS n,
+           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC) AS rn
+    FROM placed
+)
+SELECT sha256(concat_ws('|', 'velocity', card_id, CAST(ws // 1000 AS VARCHAR),
+                        CAST((ws + 60000000) // 1000 AS VARCHAR))) AS alert_id,
+       transaction_id, card_id, amount, 'velocity' AS signal_type,
+       least(1.0, round((n - 10) / 10.0, 3)) AS score,
+       make_timestamp(ws) AS window_start,
+       make_timestamp(ws + 60000000) AS window_end,
+       make_timestamp(ws + 65000000) AS detected_at,
+       CAST(json_object('transaction_count', n, 'threshold', 10, 'window_seconds', 60) AS VARCHAR) AS details
+FROM ranked
+WHERE rn = 1 AND n > 10
+"""
+
 # Transactions per card and sliding window, in DuckDB SQL.
 WINDOW_COUNTS_SQL = """
 WITH usable AS (
