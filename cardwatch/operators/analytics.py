@@ -540,3 +540,27 @@ SELECT c.card_id,
 FROM c LEFT JOIN home h ON c.card_id = h.card_id
 GROUP BY c.card_id
 """
+
+# Landing delay per event-time hour with nearest-rank percentiles, in DuckDB
+# SQL.
+INGEST_LAG_SQL = """
+WITH r AS (
+    SELECT CAST(floor(epoch_us(event_time) / 3600000000.0) AS BIGINT) * 3600000000 AS b,
+           CAST(floor((epoch_us(ingested_at) - epoch_us(event_time)) / 1000.0) AS BIGINT) AS lag_ms
+    FROM card_transactions
+    WHERE event_time IS NOT NULL
+), ranked AS (
+    SELECT b, lag_ms,
+           row_number() OVER (PARTITION BY b ORDER BY lag_ms) AS rn,
+           count(lag_ms) OVER (PARTITION BY b) AS n
+    FROM r
+)
+SELECT make_timestamp(b) AS bucket_start,
+       count(*) AS row_count,
+       min(lag_ms) FILTER (WHERE lag_ms IS NOT NULL AND 100 * rn >= 50 * n) AS p50_lag_ms,
+       min(lag_ms) FILTER (WHERE lag_ms IS NOT NULL AND 100 * rn >= 95 * n) AS p95_lag_ms,
+       min(lag_ms) FILTER (WHERE lag_ms IS NOT NULL AND 100 * rn >= 99 * n) AS p99_lag_ms,
+       max(lag_ms) AS max_lag_ms
+FROM ranked
+GROUP BY b
+"""

@@ -48,10 +48,11 @@ def late_arrivals(tx: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS, bucket_
     strictly earlier, minus the delay. It is a running maximum over arrival
     time, computed in two distributed steps: the maximum per arrival bucket
     (whose running maximum over the bucket table is small, its size set by
-    the time span), then the running maximum inside each bucket.
+    the time span), then the running maximum inside each bucket. Rows with
+    no landing time have no place in arrival order and are left out.
     """
     b_us = bucket_s * 1_000_000
-    rows = (tx.where(F.col("event_time").isNotNull())
+    rows = (tx.where(F.col("event_time").isNotNull() & F.col("ingested_at").isNotNull())
             .select("transaction_id", "card_id", "event_time", "ingested_at",
                     F.unix_micros("ingested_at").alias("_i"), F.unix_micros("event_time").alias("_e"))
             .withColumn("_b", F.floor(F.col("_i") / b_us).cast("long")))
@@ -94,3 +95,22 @@ SELECT kafka_key, kafka_value, copies, first_arrival, last_arrival,
 FROM r
 WHERE rn = 1 AND copies > 1
 """
+
+# Rows a 5-second watermark over arrival order would drop, in DuckDB SQL: the
+# watermark is the running maximum event time over strictly earlier landings.
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+    SELECT transaction_id, card_id, event_time, ingested_at,
+           epoch_us(event_time) AS e, epoch_us(ingested_at) AS i
+    FROM card_transactions
+    WHERE event_time IS NOT NULL AND ingested_at IS NOT NULL
+), w AS (
+    SELECT *, max(e) OVER (ORDER BY i RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000000 AS wm
+    FROM r
+)
+SELECT transaction_id, card_id, event_time, ingested_at,
+       make_timestamp(wm) AS watermark,
+       CAST(floor((wm - e) / 1000.0) AS BIGINT) AS lateness_ms
+FROM w
+WHERE wm IS NOT NULL AND e <= wm
+"""
