@@ -564,3 +564,37 @@ SELECT make_timestamp(b) AS bucket_start,
 FROM ranked
 GROUP BY b
 """
+
+# Share of each first-seen-day cohort's cards alerted, by age in days, in
+# DuckDB SQL; detection times are read as in DETECTION_LATENCY_SQL.
+ALERT_COHORTS_SQL = """
+WITH first AS (
+    SELECT card_id, CAST(floor(min(epoch_us(event_time)) / 86400000000.0) AS BIGINT) AS cohort_day
+    FROM card_transactions
+    WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY card_id
+), sizes AS (
+    SELECT cohort_day, count(*) AS cohort_size FROM first GROUP BY cohort_day
+), a AS (
+    SELECT card_id,
+           CASE WHEN regexp_matches(detected_at,
+                    '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+                THEN CASE WHEN regexp_matches(detected_at, '(Z|[+-]\\d{2}:\\d{2})$')
+                          THEN epoch_us(try_cast(detected_at AS TIMESTAMPTZ))
+                          ELSE epoch_us(try_cast(detected_at AS TIMESTAMP)) END
+           END AS detected_us
+    FROM card_alerts
+    WHERE card_id IS NOT NULL
+), hit AS (
+    SELECT f.cohort_day, CAST(floor(a.detected_us / 86400000000.0) AS BIGINT) - f.cohort_day AS age_days,
+           count(DISTINCT a.card_id) AS alerted_cards
+    FROM a JOIN first f ON a.card_id = f.card_id
+    WHERE a.detected_us IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT CAST(make_timestamp(h.cohort_day * 86400000000) AS DATE) AS cohort_date,
+       CAST(h.age_days AS INTEGER) AS age_days, s.cohort_size, h.alerted_cards,
+       h.alerted_cards / s.cohort_size AS alerted_share
+FROM hit h JOIN sizes s ON h.cohort_day = s.cohort_day
+WHERE h.age_days >= 0
+"""

@@ -51,7 +51,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def canonical(df, columns=None):
     """Rows of a pandas frame as sorted tuples of comparable values:
-    instants as UTC-naive microsecond timestamps, floats rounded."""
+    instants and dates as UTC-naive microsecond timestamps, floats rounded."""
+    import datetime
     import math
 
     import pandas as pd
@@ -61,6 +62,8 @@ def canonical(df, columns=None):
     def value(v):
         if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
             return None
+        if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+            v = pd.Timestamp(v)
         if isinstance(v, pd.Timestamp):
             if v.tzinfo is not None:
                 v = v.tz_convert("UTC").tz_localize(None)
