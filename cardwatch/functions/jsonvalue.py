@@ -12,15 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare NaN / Infinity token in value position (after ':' '[' or ',').
-_NON_FINITE_TOKEN = r"(?<=[:\[,]\s{0,8})-?(NaN|Infinity)(?=\s*[,}\]])"
+# A bare NaN / Infinity token in value position (after ':' '[' or ','), outside
+# strings: what follows it consists of whole strings and text without quotes.
+_WHOLE_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NON_FINITE_TOKEN = (r"(?<=[:\[,]\s{0,8})-?(NaN|Infinity)(?=\s*[,}\]])"
+                     rf'(?=[^"\\]*+(?:{_WHOLE_STRING}[^"\\]*+)*+\z)')
+# Casts to double also read a type suffix, which no number in a message has.
+_TYPE_SUFFIX = r"[\d.][dDfF]\s*\z"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse(text: Column) -> Column:
-    """Variant of the message text, or null when it is not JSON."""
-    strict = F.try_parse_json(text)
-    return F.coalesce(strict, F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "null")))
+    """Variant of the message text, or null when it is not one JSON value.
+
+    The parser stops after the first value. The text is therefore read as the
+    first element of an array whose second is a hash of the text: the hash is
+    found there only if nothing but the value stands in the text.
+    """
+    mark = F.xxhash64(text)
+
+    def whole(t: Column) -> Column:
+        pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+        # inside transform the pair is parsed once, though used twice
+        return F.transform(F.array(pair), lambda p: F.when(
+            F.try_variant_get(p, "$[1]", "long") == mark, F.variant_get(p, "$[0]", "variant")))[0]
+
+    return F.coalesce(whole(text), whole(F.regexp_replace(text, _NON_FINITE_TOKEN, "null")))
 
 
 def needs_lenient(text: Column) -> Column:
@@ -62,11 +79,12 @@ def number_field(v: Column, field: str, text: Column | None = None) -> Column:
     is recovered from the lenient reading of the raw text.
     """
     k = kind(v, field)
-    value = F.when(is_number(v, field) | (k == "STRING"), F.try_variant_get(v, f"$.{field}", "double"))
+    plain = (k == "STRING") & ~F.variant_get(v, f"$.{field}", "string").rlike(_TYPE_SUFFIX)
+    value = F.when(is_number(v, field) | plain, F.try_variant_get(v, f"$.{field}", "double"))
     if text is None:
         return value
     lenient = F.from_json(text, f"`{field}` DOUBLE")[field]
-    return F.when(needs_lenient(text) & (k == "VOID"), lenient).otherwise(value)
+    return F.when((k == "VOID") & needs_lenient(text), lenient).otherwise(value)
 
 
 def boolean_field(v: Column, field: str) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DDTHH:MM:SS, an optional fraction, an optional Z or +HH:MM / -HH:MM.
-STRICT_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+STRICT_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 # The same, but any number of fraction digits (stored alert text); digits past
 # the microsecond are cut before reading.
-LENIENT_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+LENIENT_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _read(text: Column, shape: str) -> Column:

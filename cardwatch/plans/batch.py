@@ -253,7 +253,7 @@ def transaction_decode(spark, tables_dir):
 
 
 def transaction_validate(spark, tables_dir):
-    return records.validate_transactions(records.decode_transactions(_feed(spark, tables_dir)))
+    return records.validate_transactions(records.decode_transactions(_feed(spark, tables_dir))).select(*records.VALID_TRANSACTION_FIELDS)
 
 
 def transaction_rejects(spark, tables_dir):
