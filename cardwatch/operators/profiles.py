@@ -10,10 +10,13 @@ again and again).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.history import first_delivered
+from cardwatch.session import scratch_path
 
 PROFILE_DAY_COLUMNS = ["card_id", "day", "transaction_count", "mean_amount", "stddev_amount"]
 
@@ -24,7 +27,8 @@ def _finite_positive(c: Column) -> Column:
 
 def daily_partials(tx: DataFrame) -> DataFrame:
     """Per card and UTC day of event time: transactions (``n``), finite
-    positive amounts (``k``), their mean (``m``) and M2 (``m2``).
+    positive amounts (``k``), their mean (``m``) and M2 (``m2``), and a
+    ``mark`` that changes with any of its transactions.
 
     Copies of a transaction id share their event time, so they meet in one
     card and day; the dedup is keyed by transaction id and the aggregate by
@@ -36,7 +40,8 @@ def daily_partials(tx: DataFrame) -> DataFrame:
     amt = F.when(_finite_positive(F.col("amount")), F.col("amount"))
     return (one.groupBy("card_id", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.count(amt).alias("k"), F.avg(amt).alias("m"),
-                 (F.var_pop(amt) * F.count(amt)).alias("m2")))
+                 (F.var_pop(amt) * F.count(amt)).alias("m2"),
+                 F.bit_xor(F.xxhash64("transaction_id", "card_id", "amount", "event_time")).alias("mark")))
 
 
 def extend(previous: DataFrame | None, today: DataFrame) -> DataFrame:
@@ -75,29 +80,29 @@ def build_daily_profiles(spark: SparkSession, tx: DataFrame, store: str) -> Data
     the cards active on each day.
 
     The history is aggregated once into per-card-day partials; then each day
-    in turn reads the previous day's partition (all cards seen so far) and
-    the day's partials, and writes its own partition. Days whose partition
-    is already finished are kept, so a rerun after a failure resumes where
-    it stopped. The loop runs over days, a list bounded by the time span.
+    in turn reads the previous day's profiles (all cards seen so far) and the
+    day's partials, and writes its own. A day's folder is named for all history
+    up to its end: days whose history is unchanged are kept, so a rerun resumes
+    where it stopped, and a later or corrected day is built anew with all days
+    after it. The loop runs over days, a list bounded by the time span.
     """
-    partials_dir = f"{store}/_partials"
-    partials_done = _finished(spark, partials_dir)
-    if not partials_done:
-        daily_partials(tx).write.mode("overwrite").partitionBy("day").parquet(partials_dir)
-    partials = spark.read.parquet(partials_dir)
-    days = sorted(r[0] for r in partials.select("day").distinct().collect())
-    previous = None
-    for day in days:
-        part = f"{store}/day={day.isoformat()}"
+    made = daily_partials(tx)
+    partials_dir = scratch_path(spark, "profile-partials")
+    made.write.partitionBy("day").parquet(partials_dir)
+    partials = spark.read.schema(made.schema).parquet(partials_dir)
+    history, previous, parts = "", None, []
+    for day, mark in sorted(map(tuple, partials.groupBy("day").agg(F.bit_xor("mark")).collect())):
+        history = hashlib.sha256(f"{history} {day} {mark}".encode()).hexdigest()
+        part = f"{store}/day={day.isoformat()}/history={history}"
         if not _finished(spark, part):
             today = partials.where(F.col("day") == F.lit(day)).drop("day")
             extend(previous, today).write.mode("overwrite").parquet(part)
         previous = spark.read.parquet(part)
-    if not days:
+        parts.append(part)
+    if not parts:
         return spark.createDataFrame([], "card_id string, day date, transaction_count bigint, "
                                          "mean_amount double, stddev_amount double")
-    table = spark.read.option("basePath", store).parquet(*[f"{store}/day={d.isoformat()}" for d in days])
-    return profile_columns(table.where("active"))
+    return profile_columns(spark.read.option("basePath", store).parquet(*parts).where("active"))
 
 
 def _finished(spark: SparkSession, path: str) -> bool:
