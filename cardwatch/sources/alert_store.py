@@ -102,3 +102,18 @@ def read_versioned(spark: SparkSession, store: str, version: int) -> DataFrame:
     schema = T.StructType(ALERT_TABLE.fields + [T.StructField(APPLIED, T.ArrayType(T.StringType()))])
     t = spark.read.schema(schema).parquet(version_path(store, version))
     return t.withColumn(APPLIED, F.coalesce(F.col(APPLIED), F.array().cast("array<string>")))
+
+
+def note_batch(spark: SparkSession, store: str, version: int, query_id: str, batch_id: int) -> None:
+    """Note which micro-batch makes ``version``; it counts once the version is finished."""
+    (spark.createDataFrame([(query_id, batch_id)], "query_id string, batch_id bigint").coalesce(1)
+     .write.mode("overwrite").parquet(f"{store}/batches/{VERSION_PREFIX}{version}"))
+
+
+def is_applied(spark: SparkSession, store: str, query_id: str, batch_id: int) -> bool:
+    """Whether a finished version holds this micro-batch of this query."""
+    if not path_exists(spark, f"{store}/batches"):
+        return False
+    notes = spark.read.schema("query_id string, batch_id bigint, version bigint").parquet(f"{store}/batches")
+    return not notes.where((notes.query_id == query_id) & (notes.batch_id == batch_id)
+                           & (notes.version <= current_version(spark, store))).isEmpty()

@@ -23,9 +23,10 @@ from cardwatch.session import ship_package
 from cardwatch.streaming.source import EARLIEST, file_messages
 
 
-def transaction_messages(spark: SparkSession, topic_dir: str, starting=EARLIEST, files_per_trigger: int | None = 1):
+def transaction_messages(spark: SparkSession, topic_dir: str, starting=EARLIEST, files_per_trigger: int | None = 1,
+                         noted: str | None = None):
     sv.configure(spark)
-    return file_messages(spark, topic_dir, TRANSACTION_FEED, starting, files_per_trigger)
+    return file_messages(spark, topic_dir, TRANSACTION_FEED, starting, files_per_trigger, noted)
 
 
 # ------------------------------------------------------------- source
@@ -33,7 +34,7 @@ def transaction_messages(spark: SparkSession, topic_dir: str, starting=EARLIEST,
 def run_source_copy(spark, topic_dir, out_dir, checkpoint, starting=EARLIEST):
     """Copy the stream's messages (text, partition, offset, arrival) to a
     Parquet folder; the consumed positions are tracked in the checkpoint."""
-    msgs = transaction_messages(spark, topic_dir, starting)
+    msgs = transaction_messages(spark, topic_dir, starting, noted=f"{checkpoint}-start")
     q = (msgs.select("kafka_value", "kafka_partition", "kafka_offset", "kafka_timestamp")
          .writeStream.format("parquet").option("checkpointLocation", checkpoint).start(out_dir))
     return sv.drain(q)
@@ -43,7 +44,8 @@ def run_source_copy(spark, topic_dir, out_dir, checkpoint, starting=EARLIEST):
 
 def run_velocity(spark, topic_dir, out_dir, checkpoint, starting=EARLIEST, files_per_trigger=1, **params):
     """The main job: velocity alerts appended as JSON records to ``out_dir``."""
-    alerts = sv.velocity_stream(transaction_messages(spark, topic_dir, starting, files_per_trigger), **params)
+    messages = transaction_messages(spark, topic_dir, starting, files_per_trigger, f"{checkpoint}-start")
+    alerts = sv.velocity_stream(messages, **params)
     return sv.drain(sv.start_json_sink(alerts, out_dir, checkpoint))
 
 
@@ -72,8 +74,8 @@ def read_watermark(spark, out_dir) -> DataFrame:
 def run_late_rows(spark, topic_dir, out_dir, checkpoint, size_s=60, slide_s=10, delay_s=5):
     """Which accepted transactions the velocity job drops as late, batch by
     batch: a row is dropped from each of its windows whose end is at or
-    before the watermark of its micro-batch (the greatest event time of
-    earlier batches minus the delay). The watermark is carried from batch to
+    before the watermark that the previous micro-batch ran with (the greatest
+    event time of the batches before that one, minus the delay). The watermark is carried from batch to
     batch in a small table keyed by batch id, so a retried batch recomputes
     the same answer."""
     tx = records.accepted_transactions(transaction_messages(spark, topic_dir))
@@ -84,7 +86,7 @@ def run_late_rows(spark, topic_dir, out_dir, checkpoint, size_s=60, slide_s=10,
     def step(batch: DataFrame, batch_id: int) -> None:
         prior = None
         if alert_store.path_exists(spark, marks):
-            prev = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
+            prev = spark.read.parquet(marks).where(F.col("batch_id") < batch_id - 1)
             prior = prev.agg(F.max("max_event_time")).first()[0]
         wm = None if prior is None else F.lit(prior) - F.expr(f"INTERVAL {delay_s} SECONDS")
         batch = batch.persist()
@@ -207,33 +209,33 @@ def run_alert_ingest(spark, topic_dir, store, checkpoint, seed: DataFrame | None
                      rollup_store: str | None = None, rejects_dir: str | None = None, files_per_trigger=1):
     """Upsert the alert stream into the versioned alert table.
 
-    Micro-batch ``b`` turns version ``b`` into version ``b + 1``; a retried
-    batch finds its version already written and does nothing, or rewrites
-    its own unfinished version. With ``rollup_store``, the dashboard rollup
+    Each micro-batch turns the current version into the next one, which notes
+    the query and batch that made it; a retried batch finds its note and does
+    nothing, or rewrites its own unfinished version. With ``rollup_store``, the dashboard rollup
     is kept current in the same step: only buckets touched by the batch
     (old and new detection times) are recomputed from the new table version.
     """
     sv.configure(spark)
     alert_store.initialise(spark, store, seed)
     if rollup_store:
-        base = alert_store.read_current(spark, store)
-        if alert_store.current_version(spark, rollup_store) is None:
-            alert_rollup(base).write.mode("overwrite").parquet(alert_store.version_path(rollup_store, 0))
+        current = alert_store.current_version(spark, store)
+        if alert_store.current_version(spark, rollup_store) != current:
+            alert_rollup(alert_store.read_current(spark, store)).write.mode("overwrite").parquet(
+                alert_store.version_path(rollup_store, current))
     msgs = file_messages(spark, topic_dir, ALERT_FEED, EARLIEST, files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        done = alert_store.current_version(spark, store)
-        if done is not None and done >= target and (not rollup_store or
-                                                     (alert_store.current_version(spark, rollup_store) or 0) >= target):
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if alert_store.is_applied(spark, store, query_id, batch_id):
             return
+        target = alert_store.current_version(spark, store) + 1
         batch = batch.persist()
         if rejects_dir:
             upsert.set_aside(batch).write.mode("overwrite").parquet(f"{rejects_dir}/b={batch_id}")
         before = alert_store.read_versioned(spark, store, target - 1)
-        if done is None or done < target:
-            after = upsert.apply_alert_messages(before, batch, history=True)
-            alert_store.write_version(after, store, target, keep_extra=True)
+        after = upsert.apply_alert_messages(before, batch, history=True)
+        alert_store.note_batch(spark, store, target, query_id, batch_id)
+        alert_store.write_version(after, store, target, keep_extra=True)
         if rollup_store:
             _refresh_rollup(spark, rollup_store, target, before, alert_store.read_versioned(spark, store, target), batch)
         batch.unpersist()
