@@ -170,11 +170,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     Null or empty texts have no shingles and link with nothing. ``docs`` needs
     doc_id and text; rows that repeat a doc_id count as one document each and
-    share its component.
+    share its component. Rows without a doc_id are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
     made = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, low long, high long"), "sets")
     sets = made.where("doc_id is not null")
     often = (made.where("doc_id is null").groupBy("low").agg(F.sum("n_shingles").alias("n"))

@@ -93,7 +93,7 @@ def score(docs: DataFrame) -> DataFrame:
     profiled = profiles(docs, ["doc_id", "lang"])
     voted = profiled.select("doc_id", F.array(*votes(profiled)).alias("votes"))
     counted = voted.groupBy("votes").count().orderBy("votes").collect()
-    patterns = np.array([r["votes"] for r in counted], np.int64).reshape(len(counted), -1)
+    patterns = np.array([r["votes"] for r in counted], np.int64)
     chance = label_model(patterns, np.array([r["count"] for r in counted], float)) if counted else np.zeros(0)
     verdict = {tuple(p): float(c) for p, c in zip(patterns.tolist(), chance)}
 
