@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 80
 #: Shingles whose frequency the order heeds; the rest count as rare. This bounds
 #: what is broadcast and has no effect on results.
-FREQUENT_SHINGLES = 1 << 19
+FREQUENT_SHINGLES = 1 << 17
 #: Shingles that a task gathers before it reports those seen repeatedly.
 GATHERED = 1 << 22
 
