@@ -15,6 +15,8 @@ that no other document has already keep them apart.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +39,10 @@ _TEXT_BITS = 12
 _BITS = 64 - _TEXT_BITS
 _MASK = np.uint64((1 << _BITS) - 1)
 _FREQUENT = np.uint64(1 << (_BITS - 1))
+#: Rare shingles fill four fragments, the frequent ones a fifth.
+FRAGMENTS = 5
 _FRAGMENT_SHIFT = _BITS - 3
+PAIR = ["a", "b", "size_a", "size_b"]
 _U = np.uint64
 
 
@@ -145,12 +150,17 @@ class _Order:
 
 def linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b and their set sizes) that are similar. Overlaps are
-    counted in each fragment and summed."""
-    left = segments.select(F.col("doc").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = segments.select(F.col("doc").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-    total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    counted in each fragment and summed. One fragment follows the other, so that
+    only one at a time takes disk for its shuffles."""
+    pairs = stored(pairs, "pairs")
+    partial = []
+    for fragment in range(FRAGMENTS):
+        part = segments.where(F.col("fragment") == fragment)
+        left = part.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a"))
+        right = part.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b"))
+        both = pairs.join(left, "a").join(right, "b")
+        partial.append(stored(both.select(*PAIR, F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")), "overlaps"))
+    total = reduce(DataFrame.union, partial).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
     return total.where(F.expr(f"100 * shared >= {MIN_SIMILARITY} * (size_a + size_b - shared)")).select("a", "b")
 
 
@@ -195,7 +205,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = stored(met.select("gram", "doc", "size", (F.col("size") - alone).alias("shareable")), "postings")
     groups = stored(met.select("doc", "size").distinct().withColumn("component", F.col("doc")), "groups")
     wanted = groups.select(F.col("doc").alias("doc_id"))
-    segments = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments")
+    segments = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments", ("fragment",))
 
     def open_postings() -> DataFrame:
         """Shingles that documents of several components share."""
@@ -209,14 +219,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # an overlap can exceed neither side's shareable part
     possible = F.expr(f"component_a <> component_b and {100 + MIN_SIMILARITY} * least(most_a, most_b) >= {MIN_SIMILARITY} * (size_a + size_b)")
-    pair = ["a", "b", "size_a", "size_b"]
     # the document with the least of its own resembles most of its group
     partner = F.max(F.struct((F.col("shareable") / F.col("size")).alias("typical"), *side("b"))).over(in_gram)
     offered = open_postings().select(*side("a"), partner.alias("p")).select("*", "p.*").where(possible)
     best = offered.groupBy("a", "size_a").agg(F.max(F.struct("typical", "b", "size_b")).alias("p")).select("a", "size_a", "p.b", "p.size_b")
     groups = _relabel(groups, linked(best, segments))
     left = open_postings()
-    rest = left.select("gram", *side("a")).join(left.select("gram", *side("b")), "gram").where("a < b").where(possible).select(*pair).distinct()
+    rest = left.select("gram", *side("a")).join(left.select("gram", *side("b")), "gram").where("a < b").where(possible).select(*PAIR).distinct()
     groups = _relabel(groups, linked(rest, segments))
 
     named = equal.join(groups.select(F.col("doc").alias("first"), "component"), "first", "left").select(
