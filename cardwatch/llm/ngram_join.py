@@ -202,7 +202,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Shingles that stand before a shared one and meet no other document are missing
     # in every document that has the shared one: there they would stand before it too.
     alone = F.col("place") + 1 - F.row_number().over(Window.partitionBy("doc").orderBy("gram"))
-    met = stored(met.select("gram", "doc", "size", (F.col("size") - alone).alias("shareable")), "postings")
+    met = stored(met.select("gram", "doc", "size", (F.col("size") - alone).alias("shareable"), (F.col("size") - F.col("place")).alias("rest")), "postings")
     groups = stored(met.select("doc", "size").distinct().withColumn("component", F.col("doc")), "groups")
     wanted = groups.select(F.col("doc").alias("doc_id"))
     segments = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments", ("fragment",))
@@ -214,7 +214,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 .where("low <> high").drop("low", "high"))
 
     def side(name: str) -> list:
-        return [F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("shareable").alias(f"most_{name}"),
+        return [F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("shareable").alias(f"most_{name}"), F.col("rest").alias(f"rest_{name}"),
                 F.col("component").alias(f"component_{name}")]
 
     # an overlap can exceed neither side's shareable part
@@ -225,7 +225,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     best = offered.groupBy("a", "size_a").agg(F.max(F.struct("typical", "b", "size_b")).alias("p")).select("a", "size_a", "p.b", "p.size_b")
     groups = _relabel(groups, linked(best, segments))
     left = open_postings()
-    rest = left.select("gram", *side("a")).join(left.select("gram", *side("b")), "gram").where("a < b").where(possible).select(*PAIR).distinct()
+    # nothing before the first shingle that two documents share is common to both
+    first_shared = F.expr(f"{100 + MIN_SIMILARITY} * least(rest_a, rest_b) >= {MIN_SIMILARITY} * (size_a + size_b)")
+    rest = left.select("gram", *side("a")).join(left.select("gram", *side("b")), "gram").where("a < b").where(possible & first_shared).select(*PAIR).distinct()
     groups = _relabel(groups, linked(rest, segments))
 
     named = equal.join(groups.select(F.col("doc").alias("first"), "component"), "first", "left").select(
