@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
+from cardwatch.llm.components import stored
 from cardwatch.llm.textarrays import Texts, map_texts, span_hashes
 
 #: The commonest function words of English, German, French and Spanish.
@@ -141,7 +142,7 @@ def judge(docs: DataFrame) -> DataFrame:
     words in repeated three-word runs. ``docs`` needs doc_id, text and lang;
     other columns play no part. Repeated rows are judged alike.
     """
-    profiled = profiles(docs, ["doc_id", "lang"])
+    profiled = stored(profiles(docs, ["doc_id", "lang"]), "profiles")  # read twice below
     known = references(profiled).withColumnRenamed("lang", "reference_lang")
     joined = profiled.join(known, profiled.lang.eqNullSafe(known.reference_lang), "left")
     judged = joined.select(
