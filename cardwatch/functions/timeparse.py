@@ -43,11 +43,6 @@ def to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def epoch_ms(ts: Column | str) -> Column:
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_millis(ts)
-
-
 def iso_utc(ts: Column | str) -> Column:
     """ISO-8601 text in UTC with the offset written +00:00 and a fraction only
     when it is not zero. Needs the session zone to be UTC."""

@@ -100,8 +100,3 @@ def dropped_rows(progress: list[dict]) -> int:
         for op in p.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
-
-
-def watermarks(progress: list[dict]) -> list[tuple[int, str | None]]:
-    """(batch id, watermark) of each progress report."""
-    return [(p.get("batchId"), (p.get("eventTime") or {}).get("watermark")) for p in progress]
