@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import jsonvalue as J
-from cardwatch.functions.timeparse import iso_instant, iso_utc, strict_event_time
+from cardwatch.functions.timeparse import iso_utc, strict_event_time
 from cardwatch.schemas import ALERT_FIELDS, VALID_TRANSACTION_FIELDS
 
 STRING_FIELDS = ["transaction_id", "card_id", "currency", "merchant", "country", "city", "timestamp"]
@@ -196,19 +196,3 @@ def signal_alert_records(alerts: DataFrame) -> DataFrame:
         iso_utc("window_start").alias("window_start"), iso_utc("window_end").alias("window_end"),
         iso_utc("detected_at").alias("detected_at"), "details")
     return alert_json(stored).select("value")
-
-
-def as_stored_alerts(alerts: DataFrame) -> DataFrame:
-    """Signal alerts in the stored table's form (times as ISO text)."""
-    return alerts.select(
-        "alert_id", "transaction_id", "card_id", "amount", "signal_type", "score",
-        iso_utc("window_start").alias("window_start"), iso_utc("window_end").alias("window_end"),
-        iso_utc("detected_at").alias("detected_at"), "details")
-
-
-def stored_alert_instants(alerts: DataFrame) -> DataFrame:
-    """Stored alerts with their time text read as instants."""
-    return alerts.select(
-        *[c for c in alerts.columns if c not in ("window_start", "window_end", "detected_at")],
-        iso_instant("window_start").alias("window_start"), iso_instant("window_end").alias("window_end"),
-        iso_instant("detected_at").alias("detected_at"))

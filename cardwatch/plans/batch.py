@@ -13,7 +13,7 @@ from cardwatch.operators import alert_queries as aq
 from cardwatch.operators import analytics as an
 from cardwatch.operators import deviation, geography, profiles, quality, records, signals, upsert, velocity
 from cardwatch.session import scratch_path, use_utc
-from cardwatch.sources import alert_store, signal_store
+from cardwatch.sources import alert_store, signal_store, topics
 from cardwatch.sources.alert_store import scan_table
 from cardwatch.sources.tables import read_table, table_path
 
@@ -269,12 +269,16 @@ def alert_validate(spark, tables_dir):
     return records.validate_alerts(read_table(spark, tables_dir, "alert_feed"))
 
 
-def transaction_publish(spark, tables_dir):
-    return records.transaction_records(_tx(spark, tables_dir))
+def transaction_publish(spark, tables_dir, folder=None):
+    """Append all transactions, keyed by card, to a folder of records."""
+    return topics.publish_to_folder(records.transaction_records(_tx(spark, tables_dir)),
+                                    folder or scratch_path(spark, "transaction-records"))
 
 
-def alert_sink(spark, tables_dir):
-    return records.signal_alert_records(velocity.velocity_alerts(_tx(spark, tables_dir)))
+def alert_sink(spark, tables_dir, folder=None):
+    """Append the velocity alerts to a folder of records."""
+    alerts = velocity.velocity_alerts(_tx(spark, tables_dir))
+    return topics.publish_to_folder(records.signal_alert_records(alerts), folder or scratch_path(spark, "alert-records"))
 
 
 # ---------------------------------------------------------------- analytics
