@@ -86,6 +86,18 @@ def test_leaks_are_found_and_clean_texts_kept(spark):
     assert sorted(r.doc_id for r in left.collect()) == list(range(2, len(texts)))
 
 
+def test_many_reworded_copies_of_an_item_are_found(spark):
+    """The copies make the words they share with the item common, even in this small table."""
+    rng = random.Random(9)
+    names = [f"{a}{b}" for a in "bcdfghjklmnpqrst" for b in range(60)]
+    item = rng.sample(names, 30)
+    reworded = [f"new{k}" if k % 7 == 3 else w for k, w in enumerate(item)]
+    texts = [" ".join(rng.choices(names, k=40) + reworded + rng.choices(names, k=40)) for _ in range(300)]
+    texts += [" ".join(rng.choices(names, k=110)) for _ in range(100)]
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.leaks(frame(spark, texts), benchmark).collect()) == list(range(300))
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
