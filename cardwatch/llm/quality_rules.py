@@ -3,8 +3,8 @@
 Each document gives two histograms: its characters by class, and its words by a
 short list of each language's commonest function words. They are compared with
 the pooled histogram of all documents of the same language by Jensen-Shannon
-distance (base 2, so 0 to 1). Short documents fluctuate more, so a distance only
-counts from a minimum length on.
+distance (base 2, so 0 to 1). Short documents fluctuate more, so the largest word
+distance allowed falls as they get longer.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ COMMON_WORDS = {
 }
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-#: Words from which each distance is judged, and the largest distance kept.
+#: Words from which the class distance is judged, and the largest one kept.
 CLASS_GUARD, MAX_CLASS_DISTANCE = 50, 0.28
-WORD_GUARD, MAX_WORD_DISTANCE = 250, 0.27
+#: The largest word distance kept in endless documents. Chance adds to the squared
+#: distance in proportion to one over the number of words.
+MAX_WORD_DISTANCE, WORD_CHANCE = 0.26, 1.6
 
 _CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other")
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -150,7 +152,7 @@ def judge(docs: DataFrame) -> DataFrame:
         distance(F.col("classes"), F.col("classes_reference")).alias("class_distance"),
         distance(F.col("common"), F.col("common_reference")).alias("word_distance"))
     odd = (((F.col("n_words") >= CLASS_GUARD) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
-           | ((F.col("n_words") >= WORD_GUARD) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
+           | (F.col("word_distance") > F.sqrt(MAX_WORD_DISTANCE**2 + WORD_CHANCE / F.greatest("n_words", F.lit(1)))))
     return judged.withColumn("kept", ~F.col("base_failed") & ~odd)
 
 
