@@ -12,6 +12,8 @@ counts as not random is set per band of lengths so that few random ones are lost
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ FALSE_DISCOVERIES = 0.05
 #: Lower ends of the bands of lengths.
 LENGTH_BANDS = (20, 28, 40, 64)
 _BINS = 8
+#: Steps in which p-values are counted, per unit of their logarithm.
+_STEPS = 50
 _SPAN = "array<struct<start:int,end:int,kind:string,text:string>>"
 MASK = "[SECRET]"
 
@@ -125,20 +129,20 @@ def tested_tokens(text: Column) -> Column:
 def levels(tokens: DataFrame) -> dict[int, float]:
     """Per band of lengths the p-value up to which tokens count as not random.
 
-    ``tokens`` has the arrays of :func:`tested_tokens`. They are counted by
-    thousandths of p, so what reaches the driver has a fixed size.
+    ``tokens`` has the arrays of :func:`tested_tokens`. They are counted by steps of
+    2% in p, so what reaches the driver has a fixed size and very small p stay apart.
     """
-    each = tokens.select(F.explode("tokens").alias("t")).select(_band(F.col("t.end") - F.col("t.start")).alias("band"), F.ceil(F.col("t.p") * 1000).alias("cell"))
+    each = tokens.select(F.explode("tokens").alias("t")).select(_band(F.col("t.end") - F.col("t.start")).alias("band"), F.ceil(F.log(F.col("t.p")) * _STEPS).alias("cell"))
     counts: dict[int, dict[int, int]] = {}
     for band, cell, n in each.groupBy("band", "cell").count().collect():
-        counts.setdefault(band, {})[cell or 0] = n
+        counts.setdefault(band, {})[cell] = n
     out = {}
     for band, cells in counts.items():
         total, rank, level = sum(cells.values()), 0, 0.0
         for cell in sorted(cells):
             rank += cells[cell]
-            if cell / 1000 <= FALSE_DISCOVERIES * rank / total:
-                level = cell / 1000
+            if math.exp(cell / _STEPS) <= FALSE_DISCOVERIES * rank / total:
+                level = math.exp(cell / _STEPS)
         out[band] = level
     return out
 
@@ -146,7 +150,7 @@ def levels(tokens: DataFrame) -> dict[int, float]:
 def _random_spans(tokens: Column, base: Column, level: dict[int, float]) -> Column:
     """Tokens that pass for random and touch no base finding."""
     limit = F.create_map(*[F.lit(x) for band in range(1, len(LENGTH_BANDS) + 1) for x in (band, float(level.get(band, 0.0)))])
-    kept = F.filter(tokens, lambda t: (t["p"] > F.greatest(limit[_band(t["end"] - t["start"])], F.lit(FALSE_DISCOVERIES)))
+    kept = F.filter(tokens, lambda t: (t["p"] > limit[_band(t["end"] - t["start"])])
                     & ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     return F.transform(kept, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lit("random").alias("kind")))
 
