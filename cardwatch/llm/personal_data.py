@@ -34,6 +34,8 @@ MESSAGE_ROUNDS = 10
 MIN_BELIEF = 0.6
 #: Digits or name characters from which a token can be personal data by itself.
 MIN_DIGITS, MIN_NAME = 8, 6
+#: The longest card number.
+MAX_DIGITS = 19
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,7 +43,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[^\s,;:!?\"'<>(){}\[\]|#*$%&]+")
+_BREAK = r"\s,;:!?\"'<>(){}\[\]|#*$%&"
+_TOKEN = re.compile(rf"[^{_BREAK}]+")
+#: Whole groups of digits joined by single spaces, hyphens, dots or brackets.
+_GROUPED = re.compile(rf"(?<![^{_BREAK}])\+?\(?[0-9]++(?:(?:\)[ .-]?\(?|[ .-]\(?|\()[0-9]++)+(?=\.*+(?:[{_BREAK}]|$))")
+_GROUP = re.compile(r"[+(]*[0-9]+")
 _MANY_DIGITS = re.compile(rf"(?:[0-9][^\s0-9]{{0,2}}){{{MIN_DIGITS}}}")
 
 
@@ -97,12 +103,55 @@ def _bits(shape: int) -> np.ndarray:
     return np.array([shape >> k & 1 for k in range(_FEATURES)], float)
 
 
+def _grouped_numbers(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Numbers outside the base findings that are written in groups apart. A number
+    that ends a base finding is cut out of a longer row of groups."""
+    known: dict[str, set[str]] = {}
+    for a, k, b in base:
+        if KINDS[k] in ("card", "phone"):
+            digits = "".join(_DIGIT.findall(text[a:b]))
+            known.setdefault(digits[-MIN_DIGITS:], set()).add(digits)
+    out = []
+
+    def add(groups):
+        if len(groups) > 1 and sum(len(digits) for _, _, digits in groups) >= MIN_DIGITS:
+            start, end = groups[0][0], groups[-1][1]
+            # a bracket around the whole number is no part of it
+            out.append((start + (text[start] == "(" and ")" not in text[start:end]), end))
+
+    at = 0
+    for start, _, end in [*base, (len(text), 0, len(text))]:
+        for m in _GROUPED.finditer(text, at, start) if at < start else ():
+            if not any(c in m[0] for c in " ()"):
+                continue
+            groups = [(g.start(), g.end(), g[0].lstrip("+(")) for g in _GROUP.finditer(text, m.start(), m.end())]
+            # from the right, as known numbers are compared from their end
+            last = j = len(groups)
+            while j:
+                number, found = "", None
+                for i in range(j - 1, -1, -1):
+                    number = groups[i][2] + number
+                    if len(number) > MAX_DIGITS:
+                        break
+                    if any(digits.endswith(number) for digits in known.get(number[-MIN_DIGITS:], ())):
+                        found = i
+                if found is None:
+                    j -= 1
+                else:
+                    add(groups[j:last])
+                    add(groups[found:j])
+                    last = j = found
+            add(groups[:last])
+        at = max(at, end)
+    return out
+
+
 def _loose_tokens(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Tokens outside the base findings that could be personal data."""
     names = {n for a, k, b in base if k == 0 and len(n := text[a:b].split("@")[0].lower()) >= MIN_NAME}
-    out = []
+    out = _grouped_numbers(text, base) if _DIGIT.search(text) else []
     if names or _MANY_DIGITS.search(text):
-        taken = iter([*base, (len(text) + 1, 0, len(text) + 1)])
+        taken = iter([*sorted([*base, *((a, 0, b) for a, b in out)]), (len(text) + 1, 0, len(text) + 1)])
         start, _, end = next(taken)
         for m in _TOKEN.finditer(text):
             while end <= m.start():
@@ -172,7 +221,9 @@ def fit_shapes(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> np.ndarr
             for text in batch.column("text").to_pylist():
                 base = base_findings(text or "")
                 found.update((_shape(text[a:b]), k + 1) for a, k, b in base)
-                found.update((_shape(text[a:b]), 0) for a, b in _loose_tokens(text or "", base))
+                # a number that repeats a finding is no example of other text
+                known = {key for a, k, b in base if k for key in _keys(text[a:b])}
+                found.update((_shape(text[a:b]), 0) for a, b in _loose_tokens(text or "", base) if known.isdisjoint(_keys(text[a:b])))
             yield pa.RecordBatch.from_pylist([{"shape": s, "label": k, "n": n} for (s, k), n in found.items()],
                                              pa.schema({"shape": pa.int64(), "label": pa.int64(), "n": pa.int64()}))
 
