@@ -86,6 +86,15 @@ def test_leaks_are_found_and_clean_texts_kept(spark):
     assert sorted(r.doc_id for r in left.collect()) == list(range(2, len(texts)))
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(10)
+    names = [f"{a}{b}" for a in "bcdfghjklmnpqrst" for b in range(60)]
+    items = [" ".join(rng.sample(names, n)) for n in (400, 20)]
+    texts = [" ".join([*rng.choices(names, k=70), item, *rng.choices(names, k=70)]) for item in items] + [" ".join(rng.choices(names, k=500))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(frame(spark, texts), benchmark).collect()} == {(0, 0), (1, 1)}
+
+
 def test_many_reworded_copies_of_an_item_are_found(spark):
     """The copies make the words they share with the item common, even in this small table."""
     rng = random.Random(9)
