@@ -4,8 +4,8 @@ Fixed patterns give the base findings. A skip-chain conditional random field add
 mentions that the patterns miss: a number repeated without its country code, or the
 name part of an address on its own. Its nodes are the base findings and all other
 tokens that could be personal data. Neighbours in the text share a weak potential;
-repeated or similar tokens, however far apart, share a strong one. Loopy belief
-propagation spreads labels along both, so one entity gets one label throughout a
+repeated or similar tokens, however far apart, share a strong one, through a node that
+stands for all of them. Loopy belief propagation spreads labels along both, so one entity gets one label throughout a
 document. The weights of token shapes are fitted to the base findings of a bounded
 sample of documents.
 """
@@ -175,8 +175,9 @@ def label(text: str, base: list[tuple[int, int, int]], weights: np.ndarray) -> l
         return []
     nodes = sorted([(a, b, k) for a, k, b in base] + [(a, b, -1) for a, b in loose])
     states = len(KINDS) + 1
-    own = np.zeros((len(nodes), states))
-    last: dict[str, int] = {}
+    # after the mentions, one node for each key that they share
+    own = np.zeros((2 * len(nodes), states))
+    shared: dict[str, int] = {}
     edges = []
     for i, (a, b, kind) in enumerate(nodes):
         token = text[a:b]
@@ -185,10 +186,12 @@ def label(text: str, base: list[tuple[int, int, int]], weights: np.ndarray) -> l
         if i:
             edges.append((i - 1, i, CHAIN_WEIGHT))
         for key in _keys(token):
-            # each mention is tied to the one before, so links stay linear in mentions
-            if key in last:
-                edges.append((last[key], i, SKIP_WEIGHT))
-            last[key] = i
+            # links stay linear in mentions, and any two are two links apart
+            node = shared.setdefault(key, len(nodes) + len(shared))
+            edges.append((i, node, 2 * SKIP_WEIGHT))
+            if kind >= 0:
+                # many doubtful mentions do not outvote a certain one
+                own[node] += len(nodes) * own[i]
     left, right, strength = (np.array(x) for x in zip(*edges)) if edges else (np.zeros(0, int),) * 3
     source, target = np.concatenate([left, right]), np.concatenate([right, left])
     back = np.concatenate([np.arange(len(left)) + len(left), np.arange(len(left))])
