@@ -7,11 +7,16 @@ follows. Automata are cut by ranges of hashed two-word prefixes. The parts that
 one range are united, which sums their weights, and phrases below the minimum go. No
 part of a frequent phrase is rare, so what stays answers all that follows: a phrase's
 parts are found by composing it with the arcs that are left, as joins.
+
+For the same reason, a first pass over the texts can tell most rare words and pairs by
+a sieve of fixed size. It may let rare ones through, but never holds back a frequent one.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +35,14 @@ MOST = 2000
 CONTAINED = 50
 UNKNOWN = "und"
 #: Bytes of text that a range of prefixes stands for.
-RANGE_BYTES = 1 << 24
+RANGE_BYTES = 1 << 25
+#: The sieve of words and pairs has two to this power bits, 8 MB. It is sent to all tasks.
+SIEVE_BITS = 26
 
 _SHARD_BYTES = 6 << 20
 _ID_BITS = 21
-#: Words sorted at once; two more are looked at. All of them have ids of 21 bits.
-_SHARD_WORDS = (1 << _ID_BITS) - 2
+#: Words sorted at once; two more are looked at. With the languages, they have ids of 21 bits.
+_SHARD_WORDS = 1 << _ID_BITS - 1
 _U = np.uint64
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
@@ -78,18 +85,116 @@ def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(data[at]))
 
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * _U(3) + second)
+
+
 def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    return (((mix(hashes) >> _U(32)) * _U(ranges)) >> _U(32)).astype(np.int64)
+    return ((mix(hashes) >> _U(32)) * _U(ranges) >> _U(32)).astype(np.int64)
+
+
+@dataclass
+class _Shard:
+    """Consecutive words: hashes that tell languages apart, spans, and which go together.
+    Phrases that begin in the first ``own`` words belong to this shard."""
+
+    hashes: np.ndarray
+    follows: np.ndarray
+    owner: np.ndarray
+    spell: Callable[[np.ndarray], pa.Array]
+    own: int
+    langs: list[str]
+    salts: np.ndarray
+    lang_of: np.ndarray
+
+
+def _shards(batches) -> Iterator[_Shard]:
+    for batch in batches:
+        for part in slices(batch, "text", _SHARD_BYTES):
+            texts = Texts.of(part.column("text"))
+            data = texts.lowered()
+            starts, ends, owner, follows = _spans(texts)
+            lang = part.column("lang")
+            coded = lang.dictionary_encode()
+            langs, lang_of = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            salts = np.array([int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in langs], np.uint64)
+            hashes = mix(span_hashes(data, starts, ends) + salts[lang_of][owner])
+            for at in range(0, len(starts), _SHARD_WORDS):
+                upto = slice(at, at + _SHARD_WORDS + 2)
+
+                def spell(k, at=at):
+                    k = k + at
+                    return pc.binary_join_element_wise(lang.take(pa.array(owner[k])), _spelled(data, starts[k], ends[k]), "\t")
+
+                goes_on = follows[upto].copy()
+                goes_on[-1] = False
+                yield _Shard(hashes[upto], goes_on, owner[upto], spell, _SHARD_WORDS, langs, salts, lang_of)
+
+
+def _tally(parts: int, least: int):
+    """Counts the words and pairs of each shard by 32 bits of their hashes."""
+    def run(batches):
+        for shard in _shards(batches):
+            two = np.flatnonzero(shard.follows[: shard.own])
+            keys = np.concatenate([shard.hashes[: shard.own], _pair(shard.hashes[two], shard.hashes[two + 1])]) >> _U(32)
+            keys, n = np.unique(keys.astype(np.uint32), return_counts=True)
+            cut = np.searchsorted(keys, np.arange(parts + 1) * ((1 << 32) // parts))
+            n = np.minimum(n, least).astype("<u4")
+            full = np.flatnonzero(np.diff(cut))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(full, pa.int32()), *(pa.array([x[cut[k] : cut[k + 1]].tobytes() for k in full], pa.binary())
+                                              for x in (np.diff(keys, prepend=np.uint32(0)), n)),
+                pa.array([int(keys[cut[k] - 1]) if cut[k] else 0 for k in full], pa.int64())], names=["part", "steps", "counts", "before"])
+
+    return run
+
+
+def _sift(least: int):
+    """The bits of the sieve at which enough words or pairs meet, for one part of it."""
+    def run(table: pa.Table) -> pa.Table:
+        keys = [before + np.cumsum(np.frombuffer(x, "<u4").astype(np.int64)) for x, before in zip(table.column("steps").to_pylist(), table.column("before").to_pylist())]
+        n = [np.frombuffer(x, "<u4").astype(np.int64) for x in table.column("counts").to_pylist()]
+        keys, n = _counted(np.concatenate(keys), np.concatenate(n))
+        bits = np.unique(keys[n >= least] >> 32 - SIEVE_BITS)
+        low = int(table.column("part")[0].as_py())
+        return pa.table({"part": pa.array([low], pa.int32()), "bits": pa.array([bits.astype("<u4").tobytes()], pa.binary())})
+
+    return run
 
 
-def _automata(hashes: np.ndarray, follows: np.ndarray, own: int, spell, ranges: int):
-    """The automaton of the phrases that begin in the first ``own`` words, one row per range."""
-    values, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
-    words = spell(first)
-    single_n = np.bincount(ids[:own], minlength=len(values))
-    singles = np.flatnonzero(single_n)
-    two = np.flatnonzero(follows[:own])
-    three = two[follows[two + 1]]
+def _sieve(texts: DataFrame, parts: int, least: int) -> np.ndarray:
+    """Packed bits, one for each range of hashes in which a frequent word or pair may lie."""
+    parts = min(1 << (parts - 1).bit_length(), 1 << SIEVE_BITS)
+    tallies = texts.mapInArrow(_tally(parts, least), "part int, steps binary, counts binary, before long")
+    found = np.zeros(1 << SIEVE_BITS, bool)
+    for row in tallies.groupBy("part").applyInArrow(_sift(least), "part int, bits binary").toLocalIterator():
+        found[np.frombuffer(row.bits, "<u4")] = True
+    return np.packbits(found, bitorder="little")
+
+
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> _U(64 - SIEVE_BITS)
+    return (sieve[(at >> _U(3)).astype(np.int64)] >> (at & _U(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _automata(shard: _Shard, ranges: int, sieve: np.ndarray):
+    """The automaton of a shard's phrases, without what the sieve holds back, one row
+    per range. The empty word stands for all words of a language."""
+    own = shard.own
+    values, first, ids = np.unique(shard.hashes, return_index=True, return_inverse=True)
+    langs = np.bincount(shard.lang_of[shard.owner[:own]], minlength=len(shard.langs))
+    words = pa.concat_arrays([shard.spell(first), pa.array([f"{v}\t" for v in shard.langs], pa.string())])
+    single_n = np.concatenate([np.bincount(ids[:own], minlength=len(values)), langs])
+    values = np.concatenate([values, shard.salts])
+    keep = _passes(sieve, values)
+    keep[len(values) - len(langs) :] = True
+    singles = np.flatnonzero((single_n > 0) & keep)
+    two = np.flatnonzero(shard.follows[:own])
+    frequent = np.zeros(len(ids) + 1, bool)
+    at = np.flatnonzero(shard.follows)
+    frequent[at] = _passes(sieve, _pair(shard.hashes[at], shard.hashes[at + 1]))
+    two = two[frequent[two]]
+    three = two[frequent[two + 1]]
     pairs, pair_n = np.unique(ids[two] << _ID_BITS | ids[two + 1], return_counts=True)
     triples, triple_n = np.unique((ids[three] << _ID_BITS | ids[three + 1]) << _ID_BITS | ids[three + 2], return_counts=True)
     low = (1 << _ID_BITS) - 1
@@ -97,7 +202,7 @@ def _automata(hashes: np.ndarray, follows: np.ndarray, own: int, spell, ranges:
     state = np.searchsorted(pairs, triples >> _ID_BITS)
     arcs = np.bincount(state, minlength=len(pairs))
 
-    of_pair = _ranges(values[a] * _U(3) + values[b], ranges)
+    of_pair = _ranges(_pair(values[a], values[b]), ranges)
     by_part = [(_ranges(values[singles], ranges), [singles, single_n[singles]]), (of_pair, [a, b, pair_n, arcs]), (of_pair[state], [c, triple_n])]
     cuts = []
     for part, columns in by_part:
@@ -119,26 +224,12 @@ def _rows(parts: list[tuple]) -> pa.RecordBatch:
         *(pa.array(x, pa.binary()) for x in arrays)], names=[f.split(" ")[0] for f in _PARTS.split(", ")])
 
 
-def _count(ranges: int):
+def _count(ranges: int, sieve: np.ndarray):
     """Turns texts into automata, a shard at a time."""
     def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text", _SHARD_BYTES):
-                texts = Texts.of(part.column("text"))
-                data = texts.lowered()
-                starts, ends, owner, follows = _spans(texts)
-                lang = part.column("lang")
-                coded = lang.dictionary_encode()
-                salts = np.array([int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in coded.dictionary.to_pylist()], np.uint64)
-                hashes = mix(span_hashes(data, starts, ends) + salts[coded.indices.to_numpy()][owner])
-                for at in range(0, len(starts), _SHARD_WORDS):
-                    upto = slice(at, at + _SHARD_WORDS + 2)
-
-                    def spell(first):
-                        k = first + at
-                        return pc.binary_join_element_wise(lang.take(pa.array(owner[k])), _spelled(data, starts[k], ends[k]), "\t")
-
-                    yield _rows(list(_automata(hashes[upto], follows[upto], _SHARD_WORDS, spell, ranges)))
+        for shard in _shards(batches):
+            if parts := list(_automata(shard, ranges, sieve)):
+                yield _rows(parts)
 
     return run
 
@@ -166,11 +257,9 @@ def _unite(least: int):
         from_pair, third, third_n = map(np.concatenate, arcs)
         arc, arc_n = _counted(np.searchsorted(pair, from_pair) * len(words) + third, third_n)
 
-        # all words of a language, the rare ones included, and then the frequent phrases
         split = pc.list_flatten(pc.split_pattern(words, "\t", max_splits=1, reverse=True))
         langs, spelled = split[::2], split[1::2]
-        totals = pa.table({"lang": langs.take(pa.array(single)), "n": single_n}).group_by("lang").aggregate([("n", "sum")])
-        out = [pa.table({"lang": totals.column("lang"), "n": totals.column("n_sum")})]
+        out = []
         keep, kept_pair, kept_arc = single_n >= least, pair_n >= least, arc_n >= least
         state, third = np.divmod(arc[kept_arc], max(len(words), 1))
         for ids, n, front in (((single[keep],), single_n[keep], None), (np.divmod(pair[kept_pair], max(len(words), 1)), pair_n[kept_pair], None),
@@ -191,7 +280,8 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    automata = texts.mapInArrow(_count(size // RANGE_BYTES + 1), _PARTS)
+    ranges = size // RANGE_BYTES + 1
+    automata = texts.mapInArrow(_count(ranges, _sieve(texts, 2 * ranges, least)), _PARTS)
     return stored(automata.groupBy("part").applyInArrow(_unite(least), _GRAMS), "phrases")
 
 
@@ -204,7 +294,7 @@ def _score(a: Column, left: Column, right: Column) -> Column:
 def score_phrases(grams: DataFrame) -> DataFrame:
     """Phrases of two and three words with ``a``, their number, and the parts ``l``
     and ``r`` of the cut that scores lowest, without those that longer ones contain."""
-    one = grams.where("first is not null and second is null").select("lang", F.col("first").alias("word"), "n")
+    one = grams.where("first <> '' and second is null").select("lang", F.col("first").alias("word"), "n")
     two = grams.where("second is not null and third is null").select("lang", "first", "second", F.col("n").alias("a"))
     three = grams.where("third is not null").withColumnRenamed("n", "a")
 
@@ -235,7 +325,7 @@ def collocations(docs: DataFrame, most: int = MOST, least: int = MIN_COUNT) -> D
     lang and text; other columns play no part.
     """
     grams = frequent_phrases(docs, least)
-    totals = grams.where("first is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = grams.where("first = ''").select("lang", "n")
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # the best of each share first, so that no task ranks all phrases of a language
     share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(256))).orderBy(*best)

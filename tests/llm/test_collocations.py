@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from made_up import WORDS, frame, odd_texts, sentence
 from pyspark.sql import functions as F
@@ -60,9 +61,9 @@ def test_equals_a_count_of_every_phrase(spark, most, least):
 def test_many_ranges_and_shards_give_the_same(spark, monkeypatch):
     """A shard ends within a text, and every range unites many shards."""
     docs = frame(spark, _texts()).repartition(6)
-    whole = sorted(map(tuple, collocations.frequent_phrases(docs, 5).where("first is not null").collect()), key=repr)
+    whole = sorted(map(tuple, collocations.frequent_phrases(docs, 5).collect()), key=repr)
     monkeypatch.setattr(collocations, "RANGE_BYTES", 5000)
-    cut = sorted(map(tuple, collocations.frequent_phrases(docs, 5).where("first is not null").collect()), key=repr)
+    cut = sorted(map(tuple, collocations.frequent_phrases(docs, 5).collect()), key=repr)
     assert cut == whole
 
 
@@ -73,12 +74,26 @@ def test_a_phrase_across_two_shards_counts(monkeypatch):
     def counts(words):
         monkeypatch.setattr(collocations, "_SHARD_WORDS", words)
         batch = pa.record_batch({"lang": ["en"] * 3, "text": [" ".join(WORDS[:20] * 3), "a b. c", ""]})
-        parts = pa.Table.from_batches(list(collocations._count(1)([batch])))
+        parts = pa.Table.from_batches(list(collocations._count(1, np.full(1 << 23, 255, np.uint8))([batch])))
         return sorted(map(str, collocations._unite(1)(parts).to_pylist()))
 
     assert counts(7) == counts(1000)
 
 
+def test_the_sieve_lets_all_frequent_phrases_through(spark):
+    """What the sieve holds back is rare, and it holds most rare phrases back."""
+    docs = frame(spark, _texts()).selectExpr("coalesce(lang, 'und') lang", "coalesce(text, '') text")
+    sieve = collocations._sieve(docs, 4, 10)
+    everything = np.full_like(sieve, 255)
+
+    def phrases(own):
+        return sorted(map(str, docs.mapInArrow(collocations._count(1, own), collocations._PARTS).groupBy("part")
+                          .applyInArrow(collocations._unite(10), collocations._GRAMS).collect()))
+
+    assert phrases(sieve) == phrases(everything)
+    assert np.unpackbits(sieve).sum() < 20_000
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     row = spark.range(1).select(collocations._score(*[F.lit(x) for x in (10**12 + 7, 10**12 + 9, 3 * 10**12)]).alias("s")).first()
     assert row.s == 10**6 * (10**12 + 7) ** 2 // ((10**12 + 9) * 3 * 10**12)
