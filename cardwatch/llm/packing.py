@@ -155,7 +155,8 @@ def pack(docs: DataFrame, vocabulary: str, outputs: dict[str, Column] | None = N
     spark = docs.sparkSession
     pieces = stored(docs.select("doc_id", "text").mapInArrow(_cut(vocabulary, window, end), _PIECES), "pieces")
 
-    counts = pieces.groupBy("block", "bin").agg(F.count("*").alias("n"))
+    # once written, Spark knows how small it is and need not shuffle the pieces to meet it
+    counts = stored(pieces.groupBy("block", "bin").agg(F.count("*").alias("n")), "counts")
     histogram = np.zeros(BINS + 1, np.int64)
     for row in counts.groupBy("bin").agg(F.sum("n").alias("n")).collect():
         histogram[row.bin] = row.n
