@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 # A bare NaN / Infinity token in value position (after ':' '[' or ','), outside
 # strings: what follows it consists of whole strings and text without quotes.
 _WHOLE_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NON_FINITE_TOKEN = (r"(?<=[:\[,]\s{0,8})-?(NaN|Infinity)(?=\s*[,}\]])"
+_NON_FINITE_TOKEN = (r"([:\[,]\s*+)-?(?:NaN|Infinity)(?=\s*[,}\]])"
                      rf'(?=[^"\\]*+(?:{_WHOLE_STRING}[^"\\]*+)*+\z)')
-# Casts to double also read a type suffix, which no number in a message has.
-_TYPE_SUFFIX = r"[\d.][dDfF]\s*\z"
+# A number as text. Casts to double would also read hexadecimal ones and type suffixes.
+_NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*\z"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def parse(text: Column) -> Column:
-    """Variant of the message text, or null when it is not one JSON value.
+def parse(text: Column, non_finite: str = "null") -> Column:
+    """Variant of the message text, or null when it is not one JSON value. Bare
+    ``NaN`` and ``Infinity`` tokens are read as ``non_finite``. Of fields with one
+    name the last counts, if the session allows them (``session.use_utc`` sees to that).
 
     The parser stops after the first value. The text is therefore read as the
     first element of an array whose second is a hash of the text: the hash is
@@ -37,7 +39,7 @@ def parse(text: Column) -> Column:
         return F.transform(F.array(pair), lambda p: F.when(
             F.try_variant_get(p, "$[1]", "long") == mark, F.variant_get(p, "$[0]", "variant")))[0]
 
-    return F.coalesce(whole(text), whole(F.regexp_replace(text, _NON_FINITE_TOKEN, "null")))
+    return F.coalesce(whole(text), whole(F.regexp_replace(text, _NON_FINITE_TOKEN, f"$1{non_finite}")))
 
 
 def needs_lenient(text: Column) -> Column:
@@ -79,7 +81,7 @@ def number_field(v: Column, field: str, text: Column | None = None) -> Column:
     is recovered from the lenient reading of the raw text.
     """
     k = kind(v, field)
-    plain = (k == "STRING") & ~F.variant_get(v, f"$.{field}", "string").rlike(_TYPE_SUFFIX)
+    plain = (k == "STRING") & F.variant_get(v, f"$.{field}", "string").rlike(_NUMBER)
     value = F.when(is_number(v, field) | plain, F.try_variant_get(v, f"$.{field}", "double"))
     if text is None:
         return value
@@ -101,4 +103,4 @@ def json_text(v: Column, field: str) -> Column:
 def top_level_keys(text: Column) -> Column:
     """Keys of a JSON object message, null for anything else."""
     strict = F.json_object_keys(text)
-    return F.coalesce(strict, F.json_object_keys(F.regexp_replace(text, _NON_FINITE_TOKEN, "null")))
+    return F.coalesce(strict, F.json_object_keys(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")))

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ["transaction_id", "card_id", "amount", "currency", "merchant",
                    "country", "city", "event_time", "is_fraud_label", "ingested_at"]
 
 
-def first_delivered(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``transaction_id``: the copy with the smallest ``ingested_at``.
+def first_delivered(tx: DataFrame, columns: list[str] | None = None, order: Column | None = None) -> DataFrame:
+    """One row per ``transaction_id``: the copy with the smallest ``ingested_at``,
+    or the smallest ``order`` where that is given.
 
     Copies of an id carry one payload, so the choice among equal arrival times
     does not matter. The aggregate is keyed by the id alone; partial
     aggregation runs before the shuffle.
     """
     columns = [c for c in (columns or tx.columns) if c != "transaction_id"]
-    order = "ingested_at" if "ingested_at" in tx.columns else None
+    if order is None and "ingested_at" in tx.columns:
+        order = F.col("ingested_at")
     payload = F.struct(*[F.col(c) for c in columns])
     if order is None:
         picked = F.first(payload)
     else:
-        picked = F.min_by(payload, F.col(order))
+        picked = F.min_by(payload, order)
     return (tx.groupBy("transaction_id").agg(picked.alias("_r"))
             .select("transaction_id", *[F.col(f"_r.{c}").alias(c) for c in columns]))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import jsonvalue as J
 from cardwatch.functions.timeparse import iso_utc, strict_event_time
-from cardwatch.schemas import ALERT_FIELDS, VALID_TRANSACTION_FIELDS
+from cardwatch.schemas import ALERT_FIELDS, TRANSACTION_RECORD_FIELDS, VALID_TRANSACTION_FIELDS
 
 STRING_FIELDS = ["transaction_id", "card_id", "currency", "merchant", "country", "city", "timestamp"]
 REQUIRED_TEXT = ["transaction_id", "card_id", "merchant", "country", "city", "timestamp"]
@@ -196,3 +196,29 @@ def signal_alert_records(alerts: DataFrame) -> DataFrame:
         iso_utc("window_start").alias("window_start"), iso_utc("window_end").alias("window_end"),
         iso_utc("detected_at").alias("detected_at"), "details")
     return alert_json(stored).select("value")
+
+
+# ---------------------------------------------------------------- schema drift
+
+_TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+#: JSON types that the record model allows besides text.
+_MODEL_TYPES = {"amount": ["number"], "is_fraud_label": ["boolean", "missing"], "currency": ["string", "missing"]}
+
+
+def schema_report(feed: DataFrame) -> DataFrame:
+    """Every top-level field of the messages that are JSON objects, by value type:
+    how many messages have it, when first and last, and whether the record model
+    allows that type (null for fields it lacks). Model fields that a message lacks
+    count as ``missing``. A field that a message repeats counts once, with its last value."""
+    spark = feed.sparkSession
+    messages = keep_rows(feed.withColumn("_v", J.parse(F.col("kafka_value"), non_finite="0")), J.is_object(F.col("_v")), ["_v", "kafka_timestamp"])
+    seen = [F.count(F.lit(1)).alias("message_count"), F.min("kafka_timestamp").alias("first_seen"), F.max("kafka_timestamp").alias("last_seen")]
+    given = messages.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).select(
+        "kafka_timestamp", F.col("key").alias("field_name"), F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0).alias("_type"))
+    name = F.coalesce(F.create_map(*[F.lit(x) for kv in _TYPE_NAMES.items() for x in kv])[F.col("_type")], F.lit("number"))
+    # a message lacks few fields or none, so only those are put out
+    absent = F.filter(F.array(*[F.when(F.variant_get("_v", f"$.{f}", "variant").isNull(), F.lit(f)) for f in TRANSACTION_RECORD_FIELDS]), lambda f: f.isNotNull())
+    missing = messages.select("kafka_timestamp", F.explode(absent).alias("field_name"), F.lit("missing").alias("json_type"))
+    counted = given.select("kafka_timestamp", "field_name", name.alias("json_type")).union(missing).groupBy("field_name", "json_type").agg(*seen)
+    allowed = F.create_map(*[x for f in TRANSACTION_RECORD_FIELDS for x in (F.lit(f), F.array(*[F.lit(t) for t in _MODEL_TYPES.get(f, ["string"])]))])
+    return counted.withColumn("conforms", F.array_contains(allowed[F.col("field_name")], F.col("json_type")))

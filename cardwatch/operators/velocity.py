@@ -43,14 +43,24 @@ def window_counts(tx: DataFrame, size_s: int = WINDOW_SECONDS, slide_s: int = SL
                     F.col("window.end").alias("window_end"), "transaction_count"))
 
 
+def last_row(tx: DataFrame) -> Column:
+    """Aggregate: the row with the greatest event time, then the greatest
+    transaction id; among repeats of that id, the last delivered."""
+    delivery = [c for c in ("ingested_at", "kafka_partition", "kafka_offset") if c in tx.columns]
+    return F.max(F.struct("event_time", "transaction_id", *delivery, "amount"))
+
+
 def window_last_transaction(tx: DataFrame, size_s: int = WINDOW_SECONDS,
-                            slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Per card and window: the row count and the last row (greatest event
-    time, then greatest transaction id), which names a velocity alert."""
+                            slide_s: int = SLIDE_SECONDS, having: Column | None = None) -> DataFrame:
+    """Per card and window: the row count and the last row, which names a
+    velocity alert. Windows for which the aggregate ``having`` is not true are left out."""
     _check(1, size_s, slide_s)
-    last = F.max(F.struct("event_time", "transaction_id", "amount"))
-    return (windowed(tx, size_s, slide_s)
-            .agg(last.alias("_last"), F.count(F.lit(1)).alias("n"))
+    measures = [last_row(tx).alias("_last"), F.count(F.lit(1)).alias("n")]
+    if having is None:
+        windows = windowed(tx, size_s, slide_s).agg(*measures)
+    else:
+        windows = windowed(tx, size_s, slide_s).agg(*measures, having.alias("_having")).where("_having")
+    return (windows
             .select("card_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     F.col("_last.transaction_id").alias("transaction_id"),
@@ -59,18 +69,20 @@ def window_last_transaction(tx: DataFrame, size_s: int = WINDOW_SECONDS,
 
 
 def velocity_alerts(tx: DataFrame, threshold: int = THRESHOLD, size_s: int = WINDOW_SECONDS,
-                    slide_s: int = SLIDE_SECONDS, detected_at: Column | None = None) -> DataFrame:
+                    slide_s: int = SLIDE_SECONDS, detected_at: Column | None = None,
+                    having: Column | None = None) -> DataFrame:
     """One scored alert per card and window holding more than ``threshold`` rows.
 
     Overlapping windows alert independently. The score is the relative
-    excess over the threshold, capped at 1.
+    excess over the threshold, capped at 1. ``having`` is a further condition
+    on a window's rows, as an aggregate.
     """
     _check(threshold, size_s, slide_s)
     t = float(threshold)
     details = F.to_json(F.struct(F.col("n").alias("transaction_count"),
                                  F.lit(threshold).alias("threshold"),
                                  F.lit(size_s).alias("window_seconds")))
-    hits = (window_last_transaction(tx, size_s, slide_s)
+    hits = (window_last_transaction(tx, size_s, slide_s, having)
             .where(F.col("n") > threshold)
             .withColumn("score", capped_score((F.col("n") - F.lit(t)) / F.lit(t)))
             .withColumn("details", details))
@@ -96,7 +108,7 @@ def velocity_near_threshold(tx: DataFrame, threshold: int = THRESHOLD, margin: i
 # row of each window (greatest event time, then id) names the alert.
 VELOCITY_ALERTS_SQL = """
 WITH usable AS (
-    SELECT card_id, transaction_id, amount, epoch_us(event_time) AS us
+    SELECT card_id, transaction_id, amount, ingested_at, epoch_us(event_time) AS us
     FROM card_transactions
     WHERE card_id IS NOT NULL AND event_time IS NOT NULL
 ), placed AS (
@@ -105,7 +117,7 @@ WITH usable AS (
 ), ranked AS (
     SELECT card_id, ws, transaction_id, amount,
            count(*) OVER (PARTITION BY card_id, ws) AS n,
-           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC) AS rn
+           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC, ingested_at DESC, amount DESC NULLS LAST) AS rn
     FROM placed
 )
 SELECT sha256(concat_ws('|', 'velocity', card_id, CAST(ws // 1000 AS VARCHAR),
@@ -124,7 +136,7 @@ WHERE rn = 1 AND n > 10
 # row lies in exactly one window.
 VELOCITY_TUMBLING_SQL = """
 WITH usable AS (
-    SELECT card_id, transaction_id, amount, epoch_us(event_time) AS us
+    SELECT card_id, transaction_id, amount, ingested_at, epoch_us(event_time) AS us
     FROM card_transactions
     WHERE card_id IS NOT NULL AND event_time IS NOT NULL
 ), placed AS (
@@ -133,7 +145,7 @@ WITH usable AS (
 ), ranked AS (
     SELECT card_id, ws, transaction_id, amount,
            count(*) OVER (PARTITION BY card_id, ws) AS n,
-           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC) AS rn
+           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC, ingested_at DESC, amount DESC NULLS LAST) AS rn
     FROM placed
 )
 SELECT sha256(concat_ws('|', 'velocity', card_id, CAST(ws // 1000 AS VARCHAR),
@@ -181,12 +193,11 @@ GROUP BY card_id, ws
 HAVING count(*) BETWEEN 8 AND 10
 """
 
-# The last row of each card and sliding window, in DuckDB SQL. Copies of
-# one id should carry one payload; where they do not, the greatest amount
-# (null lowest) is taken, as the Spark aggregate does.
+# The last row of each card and sliding window, in DuckDB SQL. Among copies of
+# one id, which may differ in amount, the last delivered is taken.
 WINDOW_LAST_TRANSACTION_SQL = """
 WITH usable AS (
-    SELECT card_id, transaction_id, amount, event_time, epoch_us(event_time) AS us
+    SELECT card_id, transaction_id, amount, event_time, ingested_at, epoch_us(event_time) AS us
     FROM card_transactions
     WHERE card_id IS NOT NULL AND event_time IS NOT NULL
 ), placed AS (
@@ -195,7 +206,7 @@ WITH usable AS (
 ), ranked AS (
     SELECT card_id, ws, transaction_id, event_time, amount,
            count(*) OVER (PARTITION BY card_id, ws) AS n,
-           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC, amount DESC NULLS LAST) AS rn
+           row_number() OVER (PARTITION BY card_id, ws ORDER BY us DESC, transaction_id DESC, ingested_at DESC, amount DESC NULLS LAST) AS rn
     FROM placed
 )
 SELECT card_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,

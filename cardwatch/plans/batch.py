@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import alert_queries as aq
 from cardwatch.operators import analytics as an
-from cardwatch.operators import deviation, geography, profiles, quality, records, signals, upsert, velocity
+from cardwatch.operators import (backtest, deviation, geography, incidents, profiles, quality, records, signals, spend, travel, triage, upsert,
+                                 velocity)
+from cardwatch.operators.history import first_delivered
 from cardwatch.session import scratch_path, use_utc
 from cardwatch.sources import alert_store, signal_store, topics
 from cardwatch.sources.alert_store import scan_table
@@ -68,6 +70,30 @@ def geography_alerts(spark, tables_dir, max_gap_s=geography.MAX_GAP_SECONDS):
     return geography.geography_alerts(_tx(spark, tables_dir), max_gap_s)
 
 
+def spend_velocity(spark, tables_dir, limit=spend.LIMIT):
+    return spend.spend_velocity_alerts(_tx(spark, tables_dir), limit)
+
+
+def impossible_travel_alerts(spark, tables_dir, max_speed_kmh=travel.MAX_SPEED_KMH):
+    return travel.impossible_travel_alerts(_tx(spark, tables_dir), read_table(spark, tables_dir, "city_locations"), max_speed_kmh)
+
+
+def signal_backtest(spark, tables_dir):
+    """Run five signals over the labelled history. The first delivery of each transaction
+    is written once; all signals that take one row per transaction start from it."""
+    tx = _tx(spark, tables_dir)
+    path = scratch_path(spark, "first-delivered")
+    first_delivered(tx, ["card_id", "amount", "country", "city", "event_time", "is_fraud_label"]).write.parquet(path)
+    once = spark.read.parquet(path)
+    return backtest.signal_backtest(once, {
+        "velocity": velocity.velocity_alerts(tx),
+        "amount_deviation": deviation.amount_deviation_alerts(once),
+        "geography": geography.geography_alerts(once),
+        "spend_velocity": spend.spend_velocity_alerts(once),
+        "impossible_travel": travel.impossible_travel_alerts(once, read_table(spark, tables_dir, "city_locations")),
+    })
+
+
 def all_alerts(spark, tables_dir):
     return signals.all_alerts(_tx(spark, tables_dir))
 
@@ -242,6 +268,22 @@ def signal_overlap(spark, tables_dir):
     return aq.signal_overlap(_alerts(spark, tables_dir))
 
 
+def alert_incidents(spark, tables_dir, location=None):
+    """Merge overlapping alerts into incidents. Which incident each alert belongs to, or
+    why it belongs to none, is written to ``location``, replacing any earlier output."""
+    location = location or scratch_path(spark, "incident-alerts")
+    incidents.assign_incidents(_alerts(spark, tables_dir)).write.mode("overwrite").parquet(location)
+    return incidents.incident_summary(spark.read.parquet(location))
+
+
+def alert_dedup_across_signals(spark, tables_dir):
+    return triage.best_alert_per_transaction(_alerts(spark, tables_dir))
+
+
+def compromised_merchants(spark, tables_dir):
+    return triage.compromised_merchants(_tx(spark, tables_dir), _alerts(spark, tables_dir))
+
+
 def alert_json(spark, tables_dir):
     return records.alert_json(_alerts(spark, tables_dir))
 
@@ -260,6 +302,10 @@ def transaction_rejects(spark, tables_dir):
     return records.transaction_rejects(records.decode_transactions(_feed(spark, tables_dir)))
 
 
+def feed_schema_report(spark, tables_dir):
+    return records.schema_report(_feed(spark, tables_dir))
+
+
 def event_time_parse(spark, tables_dir):
     return records.event_time_parse(records.decode_transactions(_feed(spark, tables_dir)))
 

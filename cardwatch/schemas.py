@@ -96,10 +96,18 @@ TRANSACTION_RECORD_FIELDS = [
     "country", "city", "timestamp", "is_fraud_label",
 ]
 
+CITY_LOCATIONS = T.StructType([
+    T.StructField("city", S),
+    T.StructField("country", S),
+    T.StructField("latitude", D),
+    T.StructField("longitude", D),
+])
+
 TABLES = {
     "card_accounts": CARD_ACCOUNTS,
     "card_transactions": CARD_TRANSACTIONS,
     "transaction_feed": TRANSACTION_FEED,
     "card_alerts": ALERT_TABLE,
     "alert_feed": ALERT_FEED,
+    "city_locations": CITY_LOCATIONS,
 }

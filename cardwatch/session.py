@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and let JSON objects repeat a field.
 
     Bucketing by hour or day and formatting instants as text read the session
     zone; the alert wire format and all dashboard buckets are defined in UTC.
+    Of the values of a repeated field, the last counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.functions.timeparse import iso_instant
 from cardwatch.operators import records, velocity
 from cardwatch.schemas import SIGNAL_ALERT_FIELDS
+from cardwatch.session import use_utc
 
 WATERMARK_DELAY = "5 seconds"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +31,7 @@ def configure(spark: SparkSession) -> None:
     With changelog checkpointing a micro-batch commits only the state rows
     it changed; full snapshots are uploaded by background maintenance
     instead of on every batch. Settings the session already holds are kept."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider") \
             or not spark.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
