@@ -59,6 +59,12 @@ def version_path(store: str, version: int) -> str:
     return f"{store.rstrip('/')}/{VERSION_PREFIX}{version:012d}"
 
 
+def remove_version(spark: SparkSession, store: str, version: int) -> None:
+    """Remove a version that the calling run has written itself."""
+    fs, p, _ = _fs(spark, version_path(store, version))
+    fs.delete(p, True)
+
+
 def current_version(spark: SparkSession, store: str) -> int | None:
     v = versions(spark, store)
     return v[-1] if v else None

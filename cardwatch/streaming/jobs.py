@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timeparse import iso_instant
-from cardwatch.operators import analytics, records, upsert
+from cardwatch.operators import analytics, records, signals, upsert, velocity
 from cardwatch.operators.alert_queries import alert_rollup
-from cardwatch.schemas import ALERT_FEED, ALERT_FIELDS, TRANSACTION_FEED
+from cardwatch.schemas import ALERT_FEED, ALERT_FIELDS, TRANSACTION_FEED, VALID_TRANSACTION_FIELDS
 from cardwatch.sources import alert_store
-from cardwatch.streaming import incremental, stateful
+from cardwatch.streaming import latency, stateful
 from cardwatch.streaming import velocity as sv
 from cardwatch.session import ship_package
 from cardwatch.streaming.source import EARLIEST, file_messages
 
 
+#: What a window function sees of each message, besides card and window.
+WINDOW_FIELDS = [f for f in VALID_TRANSACTION_FIELDS if f != "card_id"]
+
+
 def transaction_messages(spark: SparkSession, topic_dir: str, starting=EARLIEST, files_per_trigger: int | None = 1,
                          noted: str | None = None):
     sv.configure(spark)
@@ -42,11 +46,37 @@ def run_source_copy(spark, topic_dir, out_dir, checkpoint, starting=EARLIEST):
 
 # ------------------------------------------------------------- velocity
 
-def run_velocity(spark, topic_dir, out_dir, checkpoint, starting=EARLIEST, files_per_trigger=1, **params):
-    """The main job: velocity alerts appended as JSON records to ``out_dir``."""
+def run_velocity(spark, topic_dir, out_dir, checkpoint, starting=EARLIEST, files_per_trigger=1, rejects_dir=None, late_dir=None, **params):
+    """The main job: velocity alerts appended as JSON records to ``out_dir``, rejected
+    messages with their reasons to ``rejects_dir``, and how many rows each micro-batch
+    dropped as late to ``late_dir``."""
     messages = transaction_messages(spark, topic_dir, starting, files_per_trigger, f"{checkpoint}-start")
     alerts = sv.velocity_stream(messages, **params)
-    return sv.drain(sv.start_json_sink(alerts, out_dir, checkpoint))
+    progress = sv.drain(sv.start_json_sink(alerts, out_dir, checkpoint), late_dir)
+    if rejects_dir:
+        run_rejects(spark, topic_dir, rejects_dir, f"{checkpoint}-rejects", starting, f"{checkpoint}-start")
+    return progress
+
+
+def run_rejects(spark, topic_dir, rejects_dir, checkpoint, starting=EARLIEST, noted=None):
+    """Set rejected messages aside with their text and reasons, each once."""
+    messages = transaction_messages(spark, topic_dir, starting, None, noted)
+    bad = records.transaction_rejects(records.decode_transactions(messages))
+    return sv.drain(bad.writeStream.format("parquet").option("checkpointLocation", checkpoint).start(rejects_dir))
+
+
+def run_window_function(spark, topic_dir, fn, out_dir, checkpoint, starting=EARLIEST, files_per_trigger=1, size_s=60, slide_s=10, min_rows=1,
+                        rejects_dir=None, late_dir=None):
+    """Call ``fn`` once for each card and window with all of its accepted messages, as
+    soon as the watermark has reached the window's end, and append the alerts that it
+    returns as JSON records (see ``signals.custom_window_function``). Open windows are
+    kept in the checkpoint, so none is lost or handed over twice by a restart."""
+    messages = transaction_messages(spark, topic_dir, starting, files_per_trigger, f"{checkpoint}-start")
+    alerts = signals.custom_window_function(sv.accepted_with_watermark(messages), fn, size_s, slide_s, min_rows, WINDOW_FIELDS)
+    progress = sv.drain(sv.start_json_sink(alerts, out_dir, checkpoint), late_dir)
+    if rejects_dir:
+        run_rejects(spark, topic_dir, rejects_dir, f"{checkpoint}-rejects", starting, f"{checkpoint}-start")
+    return progress
 
 
 def run_watermark(spark, topic_dir, out_dir, checkpoint):
@@ -133,27 +163,10 @@ def read_card_signals(spark, out_dir, signal_type=None) -> DataFrame:
     return alerts if signal_type is None else alerts.where(F.col("signal_type") == signal_type)
 
 
-def run_card_signals_incremental(spark, topic_dir, out_dir, checkpoint, files_per_trigger=1):
-    """The same two signals scored micro-batch by micro-batch by the batch
-    window operators over a buffer table of recent rows (``incremental``).
-    For streams where one card carries a large share of the traffic: its
-    rows are sorted and scanned by Spark instead of held in one group's
-    state. Alerts and late rows land under ``out_dir``."""
-    tx = records.accepted_transactions(transaction_messages(spark, topic_dir, EARLIEST, files_per_trigger))
-    q = incremental.start_card_signals(tx, f"{out_dir}/_state", out_dir, checkpoint)
-    return sv.drain(q)
-
-
-def read_card_signals_incremental(spark, out_dir, signal_type=None) -> DataFrame:
-    alerts = incremental.read_alerts(spark, out_dir)
-    return alerts if signal_type is None else alerts.where(F.col("signal_type") == signal_type)
-
-
 def run_all_signals(spark, topic_dir, out_dir, checkpoint, files_per_trigger=1):
     """All three signals from one read of the stream, appended as JSON
     records to one folder."""
     tx = _signal_streams(spark, topic_dir, files_per_trigger=files_per_trigger)
-    from cardwatch.operators import velocity
     v = velocity.velocity_alerts(tx, detected_at=F.current_timestamp())
     s = stateful.alerts_from_output(stateful.card_signal_stream(tx))
     return sv.drain(sv.start_json_sink(v.unionByName(s), out_dir, checkpoint))
@@ -177,32 +190,82 @@ def run_transaction_ingest(spark, topic_dir, history_dir, quarantine_dir, checkp
     return sv.drain(q1) + sv.drain(q2)
 
 
-def run_throughput(spark, topic_dir, out_dir, checkpoint, bucket_s=60):
-    """Messages and valid transactions per arrival-time bucket; a bucket is
-    written once the arrival watermark closes it."""
-    msgs = transaction_messages(spark, topic_dir, files_per_trigger=None)
+def run_throughput(spark, topic_dir, store, checkpoint, bucket_s=60, files_per_trigger=None):
+    """Messages and valid transactions per arrival-time bucket, kept in ``store``.
+
+    Partitions of a topic are not read in step, so a bucket is never final: each
+    micro-batch writes the table anew with all buckets, one small row per minute, as
+    the version of its batch. Versions that this run made are removed when two newer
+    ones are there."""
+    msgs = transaction_messages(spark, topic_dir, files_per_trigger=files_per_trigger)
     checked = records.with_reasons(records.decode_transactions(msgs)).withColumn("_ok", F.size("reasons") == 0)
-    counts = (checked.withWatermark("kafka_timestamp", "0 seconds")
-              .groupBy(F.window("kafka_timestamp", f"{bucket_s} seconds").alias("w"))
+    counts = (checked.groupBy(F.window("kafka_timestamp", f"{bucket_s} seconds").alias("w"))
               .agg(F.count(F.lit(1)).alias("message_count"), F.count_if("_ok").alias("valid_count")))
     out = counts.select(F.col("w.start").alias("bucket_start"), "message_count", "valid_count",
                         (F.col("valid_count") / F.lit(float(bucket_s))).alias("per_second"))
-    q = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).start(out_dir)
-    return sv.drain(q)
+    made = []
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(alert_store.version_path(store, batch_id))
+        made.append(batch_id)
+        if len(made) > 2:
+            alert_store.remove_version(spark, store, made.pop(0))
+
+    return sv.drain(out.writeStream.outputMode("complete").foreachBatch(step).option("checkpointLocation", checkpoint).start())
+
+
+def read_throughput(spark, store) -> DataFrame:
+    schema = "bucket_start timestamp, message_count bigint, valid_count bigint, per_second double"
+    v = alert_store.current_version(spark, store)
+    return spark.createDataFrame([], schema) if v is None else spark.read.schema(schema).parquet(alert_store.version_path(store, v))
 
-def run_profile_check(spark, topic_dir, history: DataFrame, out_dir, checkpoint):
-    """Flag streamed transactions against card profiles learned once from
-    landed history: a stream-static join, no watermark."""
-    profiles = analytics.card_profiles(history)
-    tx = records.accepted_transactions(transaction_messages(spark, topic_dir, files_per_trigger=None))
-    flagged = analytics.flag_against_profiles(tx, profiles)
+
+def run_profile_check(spark, topic_dir, history: DataFrame, out_dir, checkpoint, files_per_trigger=None):
+    """Flag streamed transactions against card profiles learned from landed history:
+    a stream-static join, no watermark. The profiles are written beside the checkpoint
+    when the job first starts; every micro-batch and restart reads that table."""
+    learned = f"{checkpoint}-profiles"
+    if not alert_store.path_exists(spark, f"{learned}/_SUCCESS"):
+        analytics.card_profiles(history).write.mode("overwrite").parquet(learned)
+    tx = records.accepted_transactions(transaction_messages(spark, topic_dir, files_per_trigger=files_per_trigger))
+    flagged = analytics.flag_against_profiles(tx, spark.read.parquet(learned))
     out = flagged.select("kafka_partition", "kafka_offset", "transaction_id", "card_id", "event_time", "amount",
                          "country", "amount_flag", "country_flag")
     q = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).start(out_dir)
     return sv.drain(q)
 
 
+# ------------------------------------------------------------- latency
+
+def run_detection_latency(spark, topic_dir, sketch_dir, checkpoint, files_per_trigger=1):
+    """Sketch how long each signal takes from a transaction's arrival to its alert.
+
+    A replay runs faster than the topic filled up, so time is read from the messages:
+    an alert leaves when the latest message of its micro-batch arrived. Arrival times
+    travel with the windows' and cards' state. Each micro-batch writes a sketch under
+    its own number, so one that is retried counts once."""
+    ship_package(spark)
+    messages = transaction_messages(spark, topic_dir, files_per_trigger=files_per_trigger)
+    tx = records.accepted_transactions(messages).withWatermark("event_time", sv.WATERMARK_DELAY)
+    fast = (velocity.windowed(tx).agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("event_time", "transaction_id", "kafka_timestamp")).alias("last"))
+            .where(F.col("n") > velocity.THRESHOLD).select(F.lit("velocity").alias("signal_type"), F.col("last.kafka_timestamp").alias("arrived")))
+    cards = stateful.card_signal_stream(tx).where("kind = 'alert'").select("signal_type", F.timestamp_micros("arrived_us").alias("arrived"))
+    clock = messages.select(F.lit(None).cast("string").alias("signal_type"), F.col("kafka_timestamp").alias("arrived"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        now = batch.where("signal_type is null").agg(F.max("arrived")).first()[0]
+        alerts = batch.where("signal_type is not null")
+        # without new messages, time has stood still since the last of them
+        last = latency.read_clock(spark, sketch_dir, batch_id)
+        now = max((t for t in (now, last) if t is not None), default=None)
+        latency.write(alerts.select("signal_type", (F.unix_micros(F.lit(now)) - F.unix_micros("arrived")).alias("micros")), now, sketch_dir, batch_id)
+        batch.unpersist()
+
+    q = fast.union(cards).union(clock).writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+    return sv.drain(q)
+
+
 # ------------------------------------------------------------- alert ingestion
 
 def run_alert_ingest(spark, topic_dir, store, checkpoint, seed: DataFrame | None = None,

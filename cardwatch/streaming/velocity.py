@@ -11,6 +11,8 @@ the file sink's commit log makes each alert appear once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def configure(spark: SparkSession) -> None:
     """Session settings for stateful streaming: UTC, RocksDB state (spills
-    to local disk) with changelog checkpointing, and a long progress history.
+    to local disk) with changelog checkpointing.
 
     With changelog checkpointing a micro-batch commits only the state rows
     it changed; full snapshots are uploaded by background maintenance
@@ -38,7 +40,6 @@ def configure(spark: SparkSession) -> None:
     changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
     if spark.conf.get(changelog, None) is None:
         spark.conf.set(changelog, "true")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
 
 
 def accepted_with_watermark(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -83,14 +84,36 @@ def read_json_alerts(spark: SparkSession, folder: str) -> DataFrame:
         iso_instant("detected_at").alias("detected_at"), "details").select(*SIGNAL_ALERT_FIELDS)
 
 
-def drain(query: StreamingQuery) -> list[dict]:
+def drain(query: StreamingQuery, late_dir: str | None = None) -> list[dict]:
     """Run ``query`` until its source has nothing more, stop it and return its
-    progress reports (watermark, rows dropped as late, durations)."""
-    try:
-        query.processAllAvailable()
-    finally:
-        progress = list(query.recentProgress)
-        query.stop()
+    progress reports (watermark, rows dropped as late, durations).
+
+    Spark keeps only the latest reports, so they are fetched while the query runs.
+    With ``late_dir``, micro-batches that dropped late rows are added to a table
+    there: ``batch_id``, the ``watermark`` and how many window rows were ``dropped``.
+    """
+    reports: dict[int, dict] = {}
+
+    def fetch() -> None:
+        # an idle trigger repeats the number of the batch to come, without its rows
+        for p in query.recentProgress:
+            if p["numInputRows"] or p["batchId"] not in reports or dropped_rows([p]):
+                reports[p["batchId"]] = p
+
+    with ThreadPoolExecutor(1) as pool:
+        try:
+            done = pool.submit(query.processAllAvailable)
+            while not wait([done], timeout=1).done:
+                fetch()
+            done.result()
+        finally:
+            fetch()
+            query.stop()
+    progress = list(reports.values())
+    late = [(p["batchId"], p["eventTime"].get("watermark"), dropped_rows([p])) for p in progress if dropped_rows([p])]
+    if late_dir and late:
+        query_rows = SparkSession.active().createDataFrame(late, "batch_id bigint, watermark string, dropped bigint")
+        query_rows.withColumn("watermark", F.to_timestamp("watermark")).coalesce(1).write.mode("append").parquet(late_dir)
     return progress
 
 
