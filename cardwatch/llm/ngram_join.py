@@ -33,7 +33,7 @@ MIN_SIMILARITY = 80
 #: what is broadcast and has no effect on results.
 FREQUENT_SHINGLES = 1 << 17
 #: Shingles that a task gathers before it reports those seen repeatedly.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 _TEXT_BITS = 12
 _BITS = 64 - _TEXT_BITS
@@ -148,11 +148,14 @@ class _Order:
             yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array(fragment.astype(np.int32)), grams], names=["doc", "fragment", "grams"])
 
 
-def linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a, b and their set sizes) that are similar. Overlaps are
-    counted in each fragment and summed. One fragment follows the other, so that
-    only one at a time takes disk for its shuffles."""
+def linked(pairs: DataFrame, texts: DataFrame, order: _Order) -> DataFrame:
+    """Those ``pairs`` (a, b and their set sizes) that are similar. Only documents that
+    stand in a pair are cut into segments. Overlaps are counted in each fragment and
+    summed. One fragment follows the other, so that only one at a time takes disk for
+    its shuffles."""
     pairs = stored(pairs, "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    segments = stored(texts.join(named, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments", ("fragment",))
     partial = []
     for fragment in range(FRAGMENTS):
         part = segments.where(F.col("fragment") == fragment)
@@ -204,8 +207,6 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     alone = F.col("place") + 1 - F.row_number().over(Window.partitionBy("doc").orderBy("gram"))
     met = stored(met.select("gram", "doc", "size", (F.col("size") - alone).alias("shareable"), (F.col("size") - F.col("place")).alias("rest")), "postings")
     groups = stored(met.select("doc", "size").distinct().withColumn("component", F.col("doc")), "groups")
-    wanted = groups.select(F.col("doc").alias("doc_id"))
-    segments = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments", ("fragment",))
 
     def open_postings() -> DataFrame:
         """Shingles that documents of several components share."""
@@ -223,12 +224,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     partner = F.max(F.struct((F.col("shareable") / F.col("size")).alias("typical"), *side("b"))).over(in_gram)
     offered = open_postings().select(*side("a"), partner.alias("p")).select("*", "p.*").where(possible)
     best = offered.groupBy("a", "size_a").agg(F.max(F.struct("typical", "b", "size_b")).alias("p")).select("a", "size_a", "p.b", "p.size_b")
-    groups = _relabel(groups, linked(best, segments))
+    groups = _relabel(groups, linked(best, texts, order))
     left = open_postings()
     # nothing before the first shingle that two documents share is common to both
     first_shared = F.expr(f"{100 + MIN_SIMILARITY} * least(rest_a, rest_b) >= {MIN_SIMILARITY} * (size_a + size_b)")
     rest = left.select("gram", *side("a")).join(left.select("gram", *side("b")), "gram").where("a < b").where(possible & first_shared).select(*PAIR).distinct()
-    groups = _relabel(groups, linked(rest, segments))
+    groups = _relabel(groups, linked(rest, texts, order))
 
     named = equal.join(groups.select(F.col("doc").alias("first"), "component"), "first", "left").select(
         *alike, F.coalesce("component", "first").alias("component_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
+from cardwatch.llm.components import stored
 from cardwatch.llm.textarrays import Texts, map_texts, span_hashes
 
 #: The commonest function words of English, German, French and Spanish.
@@ -135,19 +136,22 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.when((total(counts) > 0) & (total(reference) > 0), F.sqrt(F.greatest(divergence, F.lit(0.0)))).otherwise(0.0)
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Per document its counts, both distances, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per document its counts, both distances, ``base_failed`` and ``kept``, after the
+    columns ``keep`` (by default its doc_id).
 
     Documents of null language are compared with each other. Texts that are
     null, empty or under 50 words fail, as do those with over half of their
     words in repeated three-word runs. ``docs`` needs doc_id, text and lang;
     other columns play no part. Repeated rows are judged alike.
     """
-    profiled = profiles(docs, ["doc_id", "lang"])
-    known = references(profiled).withColumnRenamed("lang", "reference_lang")
+    keep = keep or ["doc_id"]
+    # one row per language: once written, Spark knows its size and sends it to the documents
+    known = stored(references(profiles(docs, ["lang"])).withColumnRenamed("lang", "reference_lang"), "references")
+    profiled = profiles(docs, list(dict.fromkeys([*keep, "lang"])))
     joined = profiled.join(known, profiled.lang.eqNullSafe(known.reference_lang), "left")
     judged = joined.select(
-        "doc_id", *_COUNTS,
+        *keep, *_COUNTS,
         ((F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))).alias("base_failed"),
         distance(F.col("classes"), F.col("classes_reference")).alias("class_distance"),
         distance(F.col("common"), F.col("common_reference")).alias("word_distance"))
@@ -157,9 +161,12 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document is kept, with their columns."""
-    kept = judge(docs).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["__kept"], "left_semi")
+    """The rows of ``docs`` that are kept, with their columns. Each row is judged by
+    itself, so repeated rows stay or go together, with or without a doc_id."""
+    # the columns travel under names that no count or histogram has
+    own = {c: f"__own_{c}" for c in docs.columns}
+    named = docs.select(*[F.col(c).alias(n) for c, n in own.items()], "lang", "text")
+    return judge(named, list(own.values())).where("kept").select(*[F.col(n).alias(c) for c, n in own.items()])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
