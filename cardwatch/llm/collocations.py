@@ -167,7 +167,8 @@ def _sieve(texts: DataFrame, parts: int, least: int) -> np.ndarray:
     parts = min(1 << (parts - 1).bit_length(), 1 << SIEVE_BITS)
     tallies = texts.mapInArrow(_tally(parts, least), "part int, steps binary, counts binary, before long")
     found = np.zeros(1 << SIEVE_BITS, bool)
-    for row in tallies.groupBy("part").applyInArrow(_sift(least), "part int, bits binary").toLocalIterator():
+    # writing the bits first lets go of the tallies, which would fill the disks beside the automata
+    for row in stored(tallies.groupBy("part").applyInArrow(_sift(least), "part int, bits binary"), "sieve").toLocalIterator():
         found[np.frombuffer(row.bits, "<u4")] = True
     return np.packbits(found, bitorder="little")
 
