@@ -154,7 +154,8 @@ def linked(pairs: DataFrame, texts: DataFrame, order: _Order) -> DataFrame:
     summed. One fragment follows the other, so that only one at a time takes disk for
     its shuffles."""
     pairs = stored(pairs, "pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # once written, Spark knows how few they are and need not shuffle the texts to meet them
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named")
     segments = stored(texts.join(named, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments", ("fragment",))
     partial = []
     for fragment in range(FRAGMENTS):
@@ -237,9 +238,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document is the first of its similar group."""
-    first = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(first, docs["doc_id"] == first["__kept"], "left_semi")
+    """The rows of ``docs`` except those whose document resembles an earlier one, the
+    first of its similar group. Rows without a doc_id stay."""
+    gone = stored(similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("__gone")).distinct(), "copies")
+    return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
