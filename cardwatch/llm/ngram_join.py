@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components, stored
-from cardwatch.llm.textarrays import Texts, mix, slices
+from cardwatch.llm.textarrays import Texts, mix, release_memory, slices
 from cardwatch.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -69,6 +69,7 @@ def _parts(batches, most: int = 1 << 21):
         for part in slices(batch, "text", most):
             for k in range(0, len(part), 1 << _TEXT_BITS):
                 yield part.slice(k, 1 << _TEXT_BITS)
+    release_memory()
 
 
 def _signatures(batches):

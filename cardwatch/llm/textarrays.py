@@ -172,6 +172,11 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         i = j
 
 
+def release_memory() -> None:
+    """Give back what a finished task no longer uses; workers stay on beside later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(df: DataFrame, keep: list[str], fields: list[StructField], compute: Callable, text: str = "text",
               most: int = SLICE_BYTES) -> DataFrame:
     """Columns ``keep`` of ``df`` and ``fields``, which ``compute`` makes from a
@@ -186,5 +191,6 @@ def map_texts(df: DataFrame, keep: list[str], fields: list[StructField], compute
             for part in slices(batch, "__text", most):
                 made = compute(part.column("__text"))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *made], names=schema.names)
+        release_memory()
 
     return source.mapInArrow(run, schema)
