@@ -2,7 +2,7 @@
 
 Fixed patterns give the base findings. A skip-chain conditional random field adds
 mentions that the patterns miss: a number repeated without its country code, or the
-name part of an address on its own. Its nodes are the base findings and all other
+name part of an address on its own, unless it could be an ordinary word. Its nodes are the base findings and all other
 tokens that could be personal data. Neighbours in the text share a weak potential;
 repeated or similar tokens, however far apart, share a strong one, through a node that
 stands for all of them. Loopy belief propagation spreads labels along both, so one entity gets one label throughout a
@@ -34,8 +34,10 @@ MESSAGE_ROUNDS = 10
 MIN_BELIEF = 0.6
 #: Digits or name characters from which a token can be personal data by itself.
 MIN_DIGITS, MIN_NAME = 8, 6
-#: The longest card number.
-MAX_DIGITS = 19
+#: The longest card and phone numbers.
+MAX_DIGITS, MAX_PHONE_DIGITS = 19, 15
+#: Numbers without a check digit's agreement for each one that has it.
+UNCHECKED = 9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -99,6 +101,13 @@ def _shape(token: str) -> int:
 _FEATURES = 12
 
 
+def _barred(token: str) -> np.ndarray:
+    """Log-potentials that rule out the kinds whose form a token cannot have."""
+    digits, letters = len(_DIGIT.findall(token)), any(c.isalpha() for c in token)
+    allowed = (True, letters, not letters and token.count(".") == 3, not letters and digits <= MAX_DIGITS, not letters and digits <= MAX_PHONE_DIGITS)
+    return np.where(allowed, 0.0, -30.0)
+
+
 def _bits(shape: int) -> np.ndarray:
     return np.array([shape >> k & 1 for k in range(_FEATURES)], float)
 
@@ -148,7 +157,8 @@ def _grouped_numbers(text: str, base: list[tuple[int, int, int]]) -> list[tuple[
 
 def _loose_tokens(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Tokens outside the base findings that could be personal data."""
-    names = {n for a, k, b in base if k == 0 and len(n := text[a:b].split("@")[0].lower()) >= MIN_NAME}
+    # a name of letters alone, such as "support", may be any word of the text
+    names = {n for a, k, b in base if k == 0 and len(n := text[a:b].split("@")[0].lower()) >= MIN_NAME and not n.isalpha()}
     out = _grouped_numbers(text, base) if _DIGIT.search(text) else []
     if names or _MANY_DIGITS.search(text):
         taken = iter([*sorted([*base, *((a, 0, b) for a, b in out)]), (len(text) + 1, 0, len(text) + 1)])
@@ -182,7 +192,7 @@ def label(text: str, base: list[tuple[int, int, int]], weights: np.ndarray) -> l
     for i, (a, b, kind) in enumerate(nodes):
         token = text[a:b]
         # a base finding is certain
-        own[i] = np.where(np.arange(states) == kind + 1, 0.0, -30.0) if kind >= 0 else _bits(_shape(token)) @ weights
+        own[i] = np.where(np.arange(states) == kind + 1, 0.0, -30.0) if kind >= 0 else _bits(_shape(token)) @ weights + _barred(token)
         if i:
             edges.append((i - 1, i, CHAIN_WEIGHT))
         for key in _keys(token):
@@ -224,6 +234,11 @@ def fit_shapes(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> np.ndarr
             for text in batch.column("text").to_pylist():
                 base = base_findings(text or "")
                 found.update((_shape(text[a:b]), k + 1) for a, k, b in base)
+                # Digits alone say little: for each number of that length that is personal
+                # data, there are others, such as order numbers, that are not.
+                for a, k, b in base:
+                    if k:
+                        found[_shape("".join(_DIGIT.findall(text[a:b]))), 0] += UNCHECKED
                 # a number that repeats a finding is no example of other text
                 known = {key for a, k, b in base if k for key in _keys(text[a:b])}
                 found.update((_shape(text[a:b]), 0) for a, b in _loose_tokens(text or "", base) if known.isdisjoint(_keys(text[a:b])))

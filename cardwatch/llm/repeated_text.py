@@ -31,6 +31,8 @@ ANCHOR = 32
 COLLECTION = 1 << 15
 _U = np.uint64
 _PLACE_BITS = 26
+#: Windows that are cut into stretches at once; their places must fit _PLACE_BITS.
+BLOCK = 1 << 22
 
 
 def anchor_values(data: np.ndarray) -> np.ndarray:
@@ -42,11 +44,22 @@ def anchor_values(data: np.ndarray) -> np.ndarray:
     return mix(values)
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, text and anchor value of each stretch."""
+def stretches(data: np.ndarray, offsets: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, text and anchor value of each stretch.
+
+    A window's anchor depends on its own bytes alone, so long texts are cut into
+    blocks of windows; a stretch ends where its block does.
+    """
     none = np.zeros(0, np.int64)
-    if len(data) < WINDOW:
-        return none, none, none, none.astype(np.uint64)
+    parts = [(none, none, none, none.astype(np.uint64))]
+    for first in range(0, len(data) - WINDOW + 1, block):
+        last = min(first + block + WINDOW - 1, len(data))
+        starts, *rest = _block_stretches(data[first:last], np.clip(offsets, first, last) - first)
+        parts.append((starts + first, *rest))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _block_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     values = anchor_values(data)
     places = np.arange(len(values), dtype=np.uint64)
     least = values >> _U(_PLACE_BITS) << _U(_PLACE_BITS) | places

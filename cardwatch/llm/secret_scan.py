@@ -32,12 +32,17 @@ _SEARCHED = {"access": r"AKIA[A-Z0-9]{14,}", "hex": r"(?<![0-9a-f])[0-9a-f]{16,}
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIXED = r"[0-9]|[a-z][A-Z]"
 HEX_DIGITS = "0123456789abcdef"
-BASE64_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Digits stand between capitals and small letters, so that neighbours and runs tell
+#: words, which keep to one case, from random tokens.
+BASE64_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghijklmnopqrstuvwxyz+/"
 #: Share of wrong calls allowed among the tokens found not to be random.
 FALSE_DISCOVERIES = 0.05
 #: Lower ends of the bands of lengths.
 LENGTH_BANDS = (20, 28, 40, 64)
-_BINS = 8
+#: Sizes of the classes whose use is tested, in order of the alphabet: halves of the
+#: capitals, the digits, halves of the small letters.
+_HEX_CLASSES = (3, 3, 3, 3, 4)
+_BASE64_CLASSES = (13, 13, 10, 13, 15)
 #: Steps in which p-values are counted, per unit of their logarithm.
 _STEPS = 50
 _SPAN = "array<struct<start:int,end:int,kind:string,text:string>>"
@@ -101,14 +106,17 @@ def randomness(token: Column) -> Column:
         def total(f) -> Column:
             return F.aggregate(v, F.lit(0.0), lambda a, x: a + f(x))
 
-        counts = [total(lambda x, k=k: F.when(F.floor(x * _BINS) == k, 1.0).otherwise(0.0)) for k in range(_BINS)]
-        chi = sum((c - n / _BINS) * (c - n / _BINS) for c in counts) * _BINS / n
+        chi, below = F.lit(0.0), F.lit(0.0)
+        for hexadecimal, base64 in zip(_HEX_CLASSES, _BASE64_CLASSES):
+            share = F.when(is_hex, hexadecimal / 16).otherwise(base64 / 64)
+            count = total(lambda x, low=below, high=below + share: F.when((x >= low) & (x < high), 1.0).otherwise(0.0))
+            chi, below = chi + (count - n * share) * (count - n * share) / (n * share), below + share
         pairs = F.zip_with(F.slice(v, 1, F.size(v) - 1), F.slice(v, 2, F.size(v) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         changes = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.when((p["a"] < 0.5) != (p["b"] < 0.5), 1.0).otherwise(0.0))
         product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - 0.5) * (p["b"] - 0.5))
         runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = F.abs(product) * 12 / F.sqrt(n - 1)
-        logs = -2 * (F.log(_chi_above(chi, _BINS - 1)) + F.log(F.least(2 * _above(runs), F.lit(1.0))) + F.log(F.least(2 * _above(serial), F.lit(1.0))))
+        logs = -2 * (F.log(_chi_above(chi, len(_HEX_CLASSES) - 1)) + F.log(F.least(2 * _above(runs), F.lit(1.0))) + F.log(F.least(2 * _above(serial), F.lit(1.0))))
         return _chi_above(logs, 6)
 
     # computed once, then used under a name

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from made_up import frame, odd_texts, sentence, tables
 
 from cardwatch.llm import decontamination, ngram_join, repeated_text
@@ -63,6 +64,21 @@ def test_repeated_text_equals_all_windows(spark, tmp_path):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == expected
 
 
+def test_long_texts_are_cut_into_blocks():
+    """Every window keeps its anchor, wherever blocks end."""
+    rng = random.Random(8)
+    texts = [sentence(rng, n).encode() for n in (900, 1, 60, 400)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+
+    def anchors(block):
+        return {int(w): (int(text), int(anchor)) for start, count, text, anchor in zip(*repeated_text.stretches(data, offsets, block)) for w in range(start, start + count)}
+
+    whole = anchors(repeated_text.BLOCK)
+    assert len(whole) == sum(max(len(t) - repeated_text.WINDOW + 1, 0) for t in texts)
+    assert all(anchors(block) == whole for block in (70, 333, 1000))
+
+
 def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
     """Anchors with too many stretches for one collection are split into windows."""
     docs = frame(spark, [t for t in _texts_with_copies() if len(t or "") < 10_000])
