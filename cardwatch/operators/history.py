@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ["transaction_id", "card_id", "amount", "currency", "merchant",
@@ -64,3 +64,28 @@ def lookback_buckets(rows: DataFrame, time_col: str, lookback: int, bucket: int)
             .withColumn("_bucket", b0 + F.col("_off"))
             .withColumn("_context", F.col("_off") == 1)
             .drop("_off"))
+
+
+def within_lookback(points: DataFrame, values: DataFrame, length: int, keep: list[str] | None = None) -> DataFrame:
+    """For each of ``points`` (``transaction_id``, ``card_id``, ``at``, and the columns to
+    ``keep``): ``n``, how many of its card's ``values`` (``card_id``, ``at``, ``value``) lie
+    in ``[at - length, at)``, and ``greatest``, the greatest value among them.
+
+    Time is cut into panes of that length, so a lookback covers the end of one pane and
+    the beginning of the next. Both are running aggregates, linear in the rows.
+    """
+    keep = keep or []
+    ends = F.array(F.struct(F.lit(False).alias("begins"), F.col("at")), F.struct(F.lit(True).alias("begins"), (F.col("at") - length).alias("at")))
+    asked = points.select("transaction_id", "card_id", *keep, F.explode(ends).alias("_e")).select("transaction_id", "card_id", *keep, "_e.*")
+    given = values.where("card_id is not null and at is not null").select("card_id", "at", "value", F.lit(True).alias("given"))
+    rows = asked.unionByName(given, allowMissingColumns=True).withColumn("_pane", F.floor(F.col("at") / length))
+    pane = Window.partitionBy("card_id", "_pane")
+    before = pane.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    since = pane.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def part(f, column: str) -> Column:
+        return F.when(F.col("begins"), f(column).over(since)).otherwise(f(column).over(before))
+
+    parts = rows.select("transaction_id", *keep, "begins", part(F.count, "given").alias("n"), part(F.max, "value").alias("greatest"))
+    return (parts.where("begins is not null").groupBy("transaction_id")
+            .agg(*[F.first(c).alias(c) for c in keep], F.sum("n").alias("n"), F.max("greatest").alias("greatest")))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import alert_queries as aq
 from cardwatch.operators import analytics as an
-from cardwatch.operators import (backtest, deviation, geography, incidents, profiles, quality, records, signals, spend, travel, triage, upsert,
-                                 velocity)
+from cardwatch.operators import (backtest, blocking, deviation, features, geography, incidents, profiles, quality, records, signals, spend, travel,
+                                 triage, upsert, velocity)
 from cardwatch.operators.history import first_delivered
 from cardwatch.session import scratch_path, use_utc
 from cardwatch.sources import alert_store, signal_store, topics
@@ -284,6 +284,14 @@ def compromised_merchants(spark, tables_dir):
     return triage.compromised_merchants(_tx(spark, tables_dir), _alerts(spark, tables_dir))
 
 
+def transaction_features(spark, tables_dir):
+    return features.transaction_features(_tx(spark, tables_dir), _alerts(spark, tables_dir))
+
+
+def card_block_backtest(spark, tables_dir):
+    return blocking.card_block_backtest(_tx(spark, tables_dir), _alerts(spark, tables_dir))
+
+
 def alert_json(spark, tables_dir):
     return records.alert_json(_alerts(spark, tables_dir))
 

@@ -60,7 +60,7 @@ def canonical(df, columns=None):
     columns = list(columns or df.columns)
 
     def value(v):
-        if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
             return None
         if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
             v = pd.Timestamp(v)
