@@ -123,6 +123,29 @@ def test_many_reworded_copies_of_an_item_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.leaks(frame(spark, texts), benchmark).collect()) == list(range(300))
 
 
+def test_the_latent_space_finds_reworded_items(spark):
+    """A quarter, then 40 % of each item's words are replaced; unrelated texts stay clean."""
+    rng = random.Random(12)
+    names = [f"{a}{b}" for a in "bcdfghjklmnpqrst" for b in range(200)]
+    common = [f"the{k}" for k in range(12)]
+    prose = lambda n: [rng.choice(common if rng.random() < 0.4 else names) for _ in range(n)]
+    items = [prose(rng.randint(25, 50)) for _ in range(60)]
+
+    def reworded(item, share):
+        places = set(rng.sample(range(len(item)), round(share * len(item))))
+        return [rng.choice(names) if k in places else w for k, w in enumerate(item)]
+
+    texts = [" ".join(prose(70) + reworded(item, share) + prose(70)) for share in (0.25, 0.4) for item in items]
+    texts += [" ".join(prose(300)) for _ in range(400)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    docs = frame(spark, texts)
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert all(doc < 120 and doc % 60 == item for doc, item in found)
+    assert sum(doc < 60 for doc, _ in found) >= 54 and sum(doc >= 60 for doc, _ in found) >= 48
+    # without the latent space, only nearly whole items are found
+    assert len(decontamination.leaks(docs, benchmark, min_cosine=2.0).collect()) < 12
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
