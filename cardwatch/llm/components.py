@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +14,8 @@ from cardwatch.session import scratch_path
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back, so that
-    later steps neither repeat the work before it nor depend on one executor.
-    Reads that pick values of the columns ``by`` skip the rest."""
+def _written(df: DataFrame, path: str, by: tuple[str, ...]) -> DataFrame:
     spark = df.sparkSession
-    path = scratch_path(spark, name)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -26,6 +25,26 @@ def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back, so that
+    later steps neither repeat the work before it nor depend on one executor.
+    Reads that pick values of the columns ``by`` skip the rest."""
+    return _written(df, scratch_path(df.sparkSession, name), by)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+    """Like ``stored``, for large tables that nothing needs after the block: its files
+    are removed then."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    try:
+        yield _written(df, path, by)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node
     of the links ``a``, ``b``.

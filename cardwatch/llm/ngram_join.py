@@ -15,12 +15,14 @@ that no other document has already keep them apart.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.components import components, stored
+from cardwatch.llm.components import components, stored, stored_briefly
 from cardwatch.llm.textarrays import Texts, mix, release_memory, slices
 from cardwatch.session import ship_package
 
@@ -150,31 +152,42 @@ class _Order:
 def linked(pairs: DataFrame, texts: DataFrame, order: _Order) -> DataFrame:
     """Those ``pairs`` (a, b and their set sizes) that are similar. Only documents that
     stand in a pair are cut into segments. Overlaps are counted fragment by fragment and
-    summed; a pair leaves as soon as what is still uncounted cannot make it similar."""
+    summed, frequent shingles first, as groups of copies consist of them; a pair leaves
+    as soon as what is still uncounted cannot change whether it is similar."""
     pairs = stored(pairs, "pairs")
     # once written, Spark knows how few they are and need not shuffle the texts to meet them
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree")), "named")
-    segments = stored(texts.join(named, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>"), "segments", ("fragment",))
     # segments travel once per pair on side a, once per document on side b: there stands
     # the document with more pairs, and a pair named from both ends is compared once
     ends = [F.struct(f"degree_{x}", x, f"size_{x}").cast("struct<degree:long,doc:long,size:long>") for x in "ab"]
     met = pairs.join(named.toDF("a", "degree_a"), "a").join(named.toDF("b", "degree_b"), "b").select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     pairs = met.select("a.doc", "b.doc", "a.size", "b.size").toDF(*PAIR).distinct()
     pairs = stored(pairs.select("*", F.lit(0).alias("shared"), F.col("size_a").alias("left_a"), F.col("size_b").alias("left_b")), "pairs")
+    cut = texts.join(named, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>")
     similar = f"100 * (shared + %s) >= {MIN_SIMILARITY} * (size_a + size_b - shared - %s)"
-    for fragment in range(FRAGMENTS):
-        part = segments.where(F.col("fragment") == fragment)
-        first = part.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a"))
-        second = part.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")).join(pairs.select("b"), "b", "left_semi")
-        both = pairs.select("a", "b").join(first, "a").join(second, "b")
-        counted = stored(both.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("more"),
-                                     F.size("grams_a").alias("seen_a"), F.size("grams_b").alias("seen_b")), "overlaps")
-        # a repeated doc_id has several segments: the most alike ones count
-        counted = counted.groupBy("a", "b").agg(F.max("more").alias("more"), F.min("seen_a").alias("seen_a"), F.min("seen_b").alias("seen_b"))
-        summed = pairs.join(counted, ["a", "b"], "left").select(
-            *PAIR, *[(F.col(x) + sign * F.coalesce(y, F.lit(0))).alias(x) for x, sign, y in (("shared", 1, "more"), ("left_a", -1, "seen_a"), ("left_b", -1, "seen_b"))])
-        pairs = stored(summed.where(F.expr(similar % (("least(left_a, left_b)",) * 2))), "pairs")
-    return pairs.where(F.expr(similar % (0, 0))).select("a", "b")
+    certain, possible = F.expr(similar % (0, 0)), F.expr(similar % (("least(left_a, left_b)",) * 2))
+    found = []
+    with stored_briefly(cut, "segments", ("fragment",)) as segments:
+        for fragment in reversed(range(FRAGMENTS)):
+            summed = stored(_counted(pairs, segments.where(F.col("fragment") == fragment)).where(possible), "pairs")
+            found.append(summed.where(certain).select("a", "b"))
+            pairs = summed.where(~certain)
+    return reduce(DataFrame.union, found)
+
+
+def _counted(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """``pairs`` with the overlaps of one fragment added to ``shared``, and its shingles
+    taken off those left to count on each side."""
+    first = segments.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a"))
+    second = segments.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")).join(pairs.select("b"), "b", "left_semi")
+    both = pairs.select("a", "b").join(first, "a").join(second, "b")
+    overlaps = stored(both.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("more"),
+                                  F.size("grams_a").alias("seen_a"), F.size("grams_b").alias("seen_b")), "overlaps")
+    # a repeated doc_id has several segments: the most alike ones count
+    overlaps = overlaps.groupBy("a", "b").agg(F.max("more").alias("more"), F.min("seen_a").alias("seen_a"), F.min("seen_b").alias("seen_b"))
+    return pairs.join(overlaps, ["a", "b"], "left").select(
+        *PAIR, (F.col("shared") + F.coalesce("more", F.lit(0))).alias("shared"),
+        *[(F.col(f"left_{x}") - F.coalesce(f"seen_{x}", F.lit(0))).alias(f"left_{x}") for x in "ab"])
 
 
 def _relabel(groups: DataFrame, links: DataFrame) -> DataFrame:
