@@ -3,11 +3,12 @@
 Each window of 100 bytes is named by its anchor, the 32-byte string in it with the
 least hash. Neighbouring windows share anchors, so texts fall into short stretches,
 and equal windows always lie in stretches of the same anchor. Stretches that are
-equal as a whole need no search. The others are gathered by anchor, and a
-Burrows-Wheeler transform of each collection is built column by column: every round
-inserts one more symbol of every stretch, from the last to the first, and updates the
-lengths of common prefixes. Suffixes next to each other that share 100 bytes are
-repeats; all but the earliest are removed.
+equal as a whole need no search. The others are gathered by anchor and laid side by
+side, anchor under anchor, and the positional Burrows-Wheeler transform of each
+collection is built row by row: every round adds one more symbol of every stretch, from
+the last to the first, sorts the suffixes that begin there and updates the lengths of
+their common prefixes. Suffixes next to each other that share 100 bytes are repeats; all
+but the earliest are removed. The work is linear in the bytes of the stretches.
 """
 
 from __future__ import annotations
@@ -90,68 +91,58 @@ def _cut(batches):
                                              names=["anchor", "digest", "doc_id", "start", "windows"])
 
 
-def repeated_windows(strings: list[bytes]) -> list[np.ndarray]:
-    """For each string, the places of WINDOW bytes that stand earlier: in a string
-    before it, or further left in itself.
-
-    ``symbols`` is the Burrows-Wheeler transform of all suffixes inserted so far,
-    ``common`` the length each shares with the one before it, and ``names`` says
-    which suffix it is.
-    """
-    count = len(strings)
+def _side_by_side(strings: list[bytes], anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column per string with all anchors in the same rows, bytes counted from 1 and
+    0 where a string has none; and the row in which each string begins."""
     lengths = np.array([len(s) for s in strings])
-    longest = int(lengths.max())
-    # row i holds string i backwards; 0 marks its beginning
-    columns = np.zeros((longest + 1, count), np.uint16)
-    for i, s in enumerate(strings):
-        columns[: len(s), i] = np.frombuffer(s, np.uint8)[::-1].astype(np.uint16) + 1
-    symbols, common = columns[0].copy(), np.zeros(count + 1, np.int32)
-    names = np.arange(count, dtype=np.int64) << 16
-    newest, growing = np.arange(count), np.arange(count)
-    for size in range(1, longest + 1):
+    starts = np.cumsum(lengths) - lengths
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    owner = np.repeat(np.arange(len(strings)), lengths)
+    # a stretch's anchor is the first string of that value, and lies in its first window
+    hits = np.flatnonzero(anchor_values(data) == anchors[owner[: len(data) - ANCHOR + 1]])
+    lead = hits[np.searchsorted(hits, starts)] - starts
+    begin = WINDOW - ANCHOR - lead
+    rows = np.arange(len(data)) + np.repeat(begin - starts, lengths)
+    symbols = np.zeros((int(rows.max()) + 1, len(strings)), np.uint16)
+    symbols[rows, owner] = data.astype(np.uint16) + 1
+    return symbols, begin
+
+
+def repeated_windows(strings: list[bytes], anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of WINDOW bytes that also stand in an earlier string: the string's
+    number and the place in it, in that order.
+
+    Equal windows stand at the same distance from their anchor, so only suffixes that
+    begin in the same row are compared. ``order`` sorts them, and ``common`` is the length
+    each shares with the one before it.
+    """
+    symbols, begin = _side_by_side(strings, anchors)
+    order, common = np.arange(len(strings)), np.zeros(len(strings) + 1, np.int32)
+    found = [(order[:0], order[:0])]
+    for row in range(len(symbols) - 1, -1, -1):
         # A suffix one symbol longer stands where its symbol sorts, then its old suffix.
-        sources = np.argsort(symbols, kind="stable")
-        sources = sources[np.searchsorted(symbols, 1, sorter=sources) :]
-        target = np.empty(len(symbols), np.int64)
-        target[sources] = np.arange(len(sources))
-        live = symbols[newest] > 0
-        newest, growing = newest[live], growing[live]
-        at = target[newest]
-        # the new suffixes and those right after them have new neighbours
-        changed = np.unique(np.concatenate([at, at + 1]))
-        changed = changed[changed < len(sources)]
-        here, before = sources[changed], sources[np.maximum(changed - 1, 0)]
-        same = (changed > 0) & (symbols[here] == symbols[before])
-        shared = np.zeros(len(changed), np.int32)
-        if same.any():
-            limits = np.stack([before[same] + 1, here[same] + 1], axis=1).ravel()
-            shared[same] = np.minimum.reduceat(common, limits)[::2] + 1
-        places = at + count
-        old = np.ones(count + len(sources), bool)
-        old[places] = False
-        grown = [np.empty(len(old), x.dtype) for x in (symbols, common, names)]
-        for new, x in zip(grown, (symbols, common[:-1], names)):
-            new[old] = x
-        symbols, common, names = grown
-        symbols[places] = columns[size, growing]
-        names[places] = growing << 16 | size
-        common[changed + count] = shared
-        common = np.append(common, np.int32(0))
-        newest = places
-    long = (names & 0xFFFF) >= WINDOW
-    group = np.cumsum(common[:-1] < WINDOW)[long]
-    owner = names[long] >> 16
-    place = lengths[owner] - (names[long] & 0xFFFF)
-    order = np.lexsort((place, owner, group))
-    later = order[1:][np.diff(group[order]) == 0]
-    later = later[np.lexsort((place[later], owner[later]))]
-    return np.split(place[later], np.searchsorted(owner[later], np.arange(1, count)))
-
-
-def _runs(places: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive places."""
-    cut = np.flatnonzero(np.diff(places) != 1)
-    return list(zip(places[np.append(0, cut + 1)].tolist(), places[np.append(cut, len(places) - 1)].tolist())) if len(places) else []
+        column = symbols[row, order]
+        sources = np.argsort(column, kind="stable")
+        order, column = order[sources], column[sources]
+        apart = np.cumsum(common[:-1] == 0)[sources]
+        longer = np.zeros_like(common)
+        same = np.flatnonzero((column[1:] == column[:-1]) & (column[1:] > 0)) + 1
+        longer[same] = 1
+        same = same[apart[same] == apart[same - 1]]
+        if len(same):
+            limits = np.stack([sources[same - 1] + 1, sources[same] + 1], axis=1).ravel()
+            longer[same] += np.minimum.reduceat(common, limits)[::2]
+        common = longer
+        alike = common >= WINDOW
+        if alike.any():
+            members = np.flatnonzero(alike[:-1] | alike[1:])
+            heads = np.flatnonzero(~alike[members])
+            first = np.minimum.reduceat(order[members], heads)
+            later = order[members][order[members] != np.repeat(first, np.diff(np.append(heads, len(members))))]
+            found.append((later, row - begin[later]))
+    owner, place = (np.concatenate(x) for x in zip(*found))
+    sort = np.lexsort((place, owner))
+    return owner[sort], place[sort]
 
 
 def _search(batches):
@@ -160,8 +151,13 @@ def _search(batches):
 
     def found(rows):
         rows.sort(key=lambda r: (r[1], r[2]))
-        out = [(doc, start + a, start + b + WINDOW) for (_, doc, start, _), places in zip(rows, repeated_windows([r[3] for r in rows])) for a, b in _runs(places)]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 3)], names=["doc_id", "from", "to"])
+        anchors, docs, starts = (np.array(x, np.int64) for x in list(zip(*rows))[:3])
+        owner, place = repeated_windows([r[3] for r in rows], anchors.view(np.uint64))
+        # one range for each run of neighbouring windows
+        cut = np.flatnonzero((np.diff(place) != 1) | (np.diff(owner) != 0))
+        first, last = (np.append(0, cut + 1), np.append(cut, len(place) - 1)) if len(place) else (cut, cut)
+        columns = docs[owner[first]], starts[owner[first]] + place[first], starts[owner[last]] + place[last] + WINDOW
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "from", "to"])
 
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc_id", "start", "bytes"))):

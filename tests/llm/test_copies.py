@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 from made_up import frame, odd_texts, sentence, tables
@@ -87,6 +88,24 @@ def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
     assert sorted(map(tuple, repeated_text.remove_repeats(docs).drop("kept").collect())) == usual
 
 
+def test_many_stretches_of_one_anchor_are_compared_in_linear_time():
+    """Made-up stretches around one 32-byte anchor, against a table of all windows."""
+    rng = random.Random(14)
+    part = lambda n: [bytes(rng.choices(b"abcdefgh ", k=n)) for _ in range(40)]
+    left, right, anchor = part(60), part(60), bytes(range(100, 132))
+    value = repeated_text.anchor_values(np.frombuffer(anchor, np.uint8))[0]
+    strings = [rng.choice(left)[rng.randrange(60) :] + anchor + rng.choice(right) + bytes(rng.choices(b"xyz", k=rng.randrange(8, 60))) for _ in range(20_000)]
+    seen, expected = set(), []
+    for i, s in enumerate(strings):
+        windows = [s[k : k + 100] for k in range(len(s) - 99)]
+        expected += [(i, k) for k, w in enumerate(windows) if w in seen]
+        seen.update(windows)
+    begun = time.process_time()
+    owner, place = repeated_text.repeated_windows(strings, np.full(len(strings), value))
+    assert time.process_time() - begun < 6
+    assert len(expected) > 10_000 and list(zip(owner.tolist(), place.tolist())) == expected
+
+
 def test_leaks_are_found_and_clean_texts_kept(spark):
     rng = random.Random(8)
     names = [f"{a}{b}" for a in "bcdfghjklmnpqrst" for b in range(60)]
