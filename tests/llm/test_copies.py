@@ -165,6 +165,32 @@ def test_the_latent_space_finds_reworded_items(spark):
     assert len(decontamination.leaks(docs, benchmark, min_cosine=2.0).collect()) < 12
 
 
+def test_leaks_equal_all_comparisons(spark):
+    """Items are found whichever of their words were replaced, also the rare ones."""
+    rng = random.Random(13)
+    names, common = [f"{a}{b}" for a in "bcdfghjkl" for b in range(100)], [f"the{k}" for k in range(30)]
+    prose = lambda n: [rng.choice(common if rng.random() < 0.6 else names) for _ in range(n)]
+    items = [prose(n) for n in (20, 30, 45, 90)]
+    refrain = rng.sample(common, 6)
+    items += [[w for _ in range(3) for w in rng.sample(names, 4) + refrain] for _ in range(3)]
+    texts = [prose(50) + [w if w in common or rng.random() < share else "new" for w in item] + prose(90) for item in items for share in (0, 0.2, 0.5)]
+    texts += [prose(rng.randint(1, 300)) for _ in range(40)]
+
+    def holds(text, item):
+        reach, answer = max(decontamination.PASSAGE, len(item)), item[-round(len(item) * decontamination.ANSWER_SHARE) :]
+        for k in range(0, len(text), decontamination.STRIDE):
+            near = text[max(0, k - reach) : k + decontamination.PASSAGE + reach]
+            if decontamination.common_length(item, near) >= decontamination.MIN_REWORDED * len(item) and sum(w in near for w in answer) >= decontamination.MIN_ANSWER * len(answer):
+                return True
+        return False
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    # every passage is near enough, so the words alone decide
+    found = decontamination.leaks(frame(spark, [" ".join(t) for t in texts]), benchmark, min_cosine=-2.0)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) > 10
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
