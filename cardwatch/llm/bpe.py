@@ -159,6 +159,27 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def _token_strings(spec: dict) -> list[str]:
+    """The string of each id of a vocabulary file."""
+    strings = [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]
+    tokens = [""] * (1 + max(i for _, i in strings))
+    for token, i in strings:
+        tokens[i] = token
+    return tokens
+
+
+@lru_cache(maxsize=2)
+def token_strings(path: str) -> list[str]:
+    """What decoding needs of a vocabulary: a small part of what encoding does."""
+    with open(path, encoding="utf-8") as f:
+        return _token_strings(json.load(f))
+
+
+def decode_ids(ids: bytes, tokens: list[str]) -> str:
+    """The tokens' strings with spaces between, as this vocabulary names no decoder."""
+    return " ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
 class WordTokenizer:
     """The vocabulary's rules: normalise, cut into words, merge each word.
 
@@ -183,9 +204,6 @@ class WordTokenizer:
         self.last = np.array([vocab[letters[b] + self.suffix] for b in range(256)], np.int64)
         self.byte_of = {c: b for b, c in letters.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = [""] * (1 + max([*vocab.values(), *self.special.values()]))
-        for token, i in [*vocab.items(), *self.special.items()]:
-            self.tokens[i] = token
         self.is_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n\n")
         self.odd = regex.compile(rf"[^\x09-\x0d\x20-\x84\x86-{chr(ord(_PLAIN) - 1)}]")
@@ -255,11 +273,6 @@ class WordTokenizer:
                 del self.known[w]
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' strings with spaces between, as this vocabulary names no decoder."""
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
-
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordTokenizer:
@@ -287,11 +300,11 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     schema = tokens.select(*keep).schema.add("decoded", StringType())
 
     def run(batches):
-        own = tokenizer(vocabulary)
+        strings = token_strings(vocabulary)
         for batch in batches:
             for k in range(0, len(batch), 64):
                 part = batch.slice(k, 64)
-                made = pa.array([own.decode(x or b"") for x in part.column("token_ids").to_pylist()], pa.string())
+                made = pa.array([decode_ids(x or b"", strings) for x in part.column("token_ids").to_pylist()], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, made], names=schema.names)
 
     return tokens.select(*keep).mapInArrow(run, schema)

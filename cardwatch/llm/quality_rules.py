@@ -33,6 +33,9 @@ CLASS_GUARD, MAX_CLASS_DISTANCE = 50, 0.28
 #: distance in proportion to one over the number of words.
 MAX_WORD_DISTANCE, WORD_CHANCE = 0.26, 1.6
 
+#: Bytes of text profiled at once. Counting takes about fifty times as much memory.
+PROFILE_BYTES = 1 << 19
+
 _CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other")
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -110,7 +113,7 @@ def _profile(column: pa.Array) -> list[pa.Array]:
 def profiles(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Counts and both histograms of each document. A null text has no words."""
     return map_texts(docs, keep, [*(StructField(c, LongType()) for c in _COUNTS),
-                                  StructField("classes", ArrayType(LongType())), StructField("common", ArrayType(LongType()))], _profile)
+                                  StructField("classes", ArrayType(LongType())), StructField("common", ArrayType(LongType()))], _profile, most=PROFILE_BYTES)
 
 
 def references(profiled: DataFrame) -> DataFrame:
