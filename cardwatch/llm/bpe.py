@@ -5,8 +5,8 @@ neighbouring symbols, the pair's merge rank and position, and its root the
 smallest of them, which is the leftmost pair of lowest rank. A merge changes at
 most three leaves, each in logarithmic time, so a word of a million characters
 costs little more per character than a short one. Short words are merged many
-at a time, one tree per row of a NumPy array. Words repeat, so each Python worker
-remembers a bounded number of encoded words.
+at a time, one tree per row of a NumPy array. Words repeat, so each task remembers
+a bounded number of encoded words.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
-from cardwatch.llm.textarrays import map_texts
+from cardwatch.llm.textarrays import map_texts, release_memory
 
-#: Encoded words that one worker remembers before it starts anew.
+#: Encoded words that one task remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
 #: Words of up to two to this power bytes are merged many at a time.
@@ -290,7 +290,8 @@ def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, text
         ids = own.encode([t or "" for t in texts.to_pylist()])
         return [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
 
-    return map_texts(docs, keep, [StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())], compute, text)
+    return map_texts(docs, keep, [StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())], compute, text,
+                     forget=tokenizer.cache_clear)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
@@ -306,6 +307,9 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
                 part = batch.slice(k, 64)
                 made = pa.array([decode_ids(x or b"", strings) for x in part.column("token_ids").to_pylist()], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, made], names=schema.names)
+        token_strings.cache_clear()
+        del strings
+        release_memory()
 
     return tokens.select(*keep).mapInArrow(run, schema)
 

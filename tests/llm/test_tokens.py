@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import frame, odd_texts, tables
 from tokenizers import Tokenizer
@@ -31,6 +32,19 @@ def test_ids_and_text_equal_the_tokenizers_library(spark, tmp_path):
     assert bpe.token_digests(frame(spark, ["x"]).limit(0), path).count() == 0
 
 
+def test_workers_drop_the_vocabulary_after_each_task(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    def remembered(batches):
+        for batch in batches:
+            held = bpe.tokenizer.cache_info().currsize + bpe.token_strings.cache_info().currsize
+            yield batch.set_column(0, "id", pa.array([held] * batch.num_rows, pa.int64()))
+
+    coded = bpe.decode(bpe.encode(frame(spark, [f"word{i} again" for i in range(100)]), path), path)
+    assert coded.where("n_tokens > 0 and decoded <> ''").count() == 100
+    assert spark.range(0, 64, 1, 16).mapInArrow(remembered, "id long").agg({"id": "max"}).first()[0] == 0
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_documents_that_cross_blocks(spark, tmp_path, block):
     files = {"a": [3, 0, 0, 12, 1], "b": [20], "c": [0], "d": []}
