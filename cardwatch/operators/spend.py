@@ -1,17 +1,18 @@
 """Spend signal: a card whose total spend in a sliding window exceeds a limit.
 
-Amounts are first summed up per card and slide-wide pane, so a busy card costs no
-more than a quiet one. Panes around which no window can reach the limit are left out
-before the rest are put into the windows that hold them.
+Amounts are first summed up in slide-wide panes of a card's hour, so a busy card costs
+little more than a quiet one and spreads over many tasks. Panes with which no window can
+reach the limit are left out before windows are made.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.alerts import as_alerts, capped_score
 from cardwatch.operators.deviation import scorable
+from cardwatch.operators.velocity import windows_from_panes
 
 LIMIT = 50_000.0
 WINDOW_SECONDS = 600
@@ -25,20 +26,11 @@ def spend_velocity_alerts(tx: DataFrame, limit: float = LIMIT, size_s: int = WIN
     window's last transaction names the alert. ``size_s`` is a multiple of ``slide_s``."""
     if slide_s <= 0 or size_s % slide_s:
         raise ValueError("the window must be a multiple of the slide")
-    n = size_s // slide_s
-    pane = F.floor(F.unix_micros("event_time") / F.lit(slide_s * 1_000_000)).cast("long")
-    panes = (scorable(tx).groupBy("card_id", pane.alias("pane"))
-             .agg(F.sum("amount").alias("total"), F.count("*").alias("n"), F.max(F.struct("event_time", "transaction_id", "amount")).alias("last")))
-    near = Window.partitionBy("card_id").orderBy("pane").rangeBetween(-(n - 1), n - 1)
-    rich = panes.withColumn("near", F.sum("total").over(near)).where(F.col("near") > limit - 1)
-    placed = rich.withColumn("start", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))))
-    totals = (placed.groupBy("card_id", "start").agg(F.round(F.sum("total"), 2).alias("total"), F.sum("n").alias("n"), F.max("last").alias("last"))
-              .where(F.col("total") > limit))
-    start = F.col("start") * slide_s
+    totals = windows_from_panes(scorable(tx), size_s, slide_s, limit).withColumn("total", F.round("total", 2)).where(F.col("total") > limit)
     details = F.to_json(F.struct(F.col("total").alias("total_amount"), F.col("n").alias("transaction_count"), F.lit(limit).alias("limit"),
                                  F.lit(size_s).alias("window_seconds")))
-    shaped = totals.select("card_id", "last.transaction_id", "last.amount", capped_score((F.col("total") - limit) / limit).alias("score"),
-                           F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size_s).alias("window_end"), details.alias("details"))
+    shaped = totals.select("card_id", "_last.transaction_id", "_last.amount", capped_score((F.col("total") - limit) / limit).alias("score"),
+                           "window_start", "window_end", details.alias("details"))
     return as_alerts(shaped, "spend_velocity", detected_at, per_transaction=False)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import signals, velocity
+from cardwatch.operators import signals, spend, velocity
 from cardwatch.schemas import SIGNAL_ALERT
 from cardwatch.sources import signal_store
 
@@ -61,3 +62,19 @@ def test_window_functions_may_return_lists(spark):
     tx = _transactions(spark)
     found = signals.custom_window_function(tx, whole_window).select("card_id", "window_start", "window_end", F.col("score").cast("long"))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, velocity.window_counts(tx).collect()))
+
+
+def _shuffles(df) -> list[str]:
+    """What each shuffle of a plan is keyed by, and its number of partitions."""
+    return re.findall(r"hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_spend_of_a_card_is_shared_among_tasks(spark):
+    start = dt.datetime(2026, 3, 9, 10, 55)
+    rows = [(f"t{i}", "busy", 9000.0, start + dt.timedelta(seconds=70 * i), start, None) for i in range(20)]
+    alerts = spend.spend_velocity_alerts(spark.createDataFrame(rows, SCHEMA))
+    assert not any(re.fullmatch(r"card_id, \d+", keys) for keys in _shuffles(alerts))
+    epoch = [int((r[3] - dt.datetime(1970, 1, 1)).total_seconds()) for r in rows]
+    expected = {s: [i for i, t in enumerate(epoch) if s <= t < s + 600] for s in range(epoch[0] // 10 * 10 - 600, epoch[-1] + 10, 10)}
+    got = {(r.start, r.transaction_id, r.score) for r in alerts.select(F.unix_seconds("window_start").alias("start"), "transaction_id", "score").collect()}
+    assert got == {(s, f"t{own[-1]}", round((9000 * len(own) - 50000) / 50000, 3)) for s, own in expected.items() if 9000 * len(own) > 50000}
