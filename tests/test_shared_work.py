@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import signals, spend, velocity
+from cardwatch.operators import deviation, signals, spend, velocity
 from cardwatch.schemas import SIGNAL_ALERT
 from cardwatch.sources import signal_store
 
@@ -78,3 +78,8 @@ def test_spend_of_a_card_is_shared_among_tasks(spark):
     expected = {s: [i for i, t in enumerate(epoch) if s <= t < s + 600] for s in range(epoch[0] // 10 * 10 - 600, epoch[-1] + 10, 10)}
     got = {(r.start, r.transaction_id, r.score) for r in alerts.select(F.unix_seconds("window_start").alias("start"), "transaction_id", "score").collect()}
     assert got == {(s, f"t{own[-1]}", round((9000 * len(own) - 50000) / 50000, 3)) for s, own in expected.items() if 9000 * len(own) > 50000}
+
+
+def test_rolling_amounts_are_dealt_to_more_tasks(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f"card_id, _bucket, {4 * usual}" in _shuffles(deviation.rolling_amount_stats(_transactions(spark)))
