@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import deviation, signals, spend, velocity
+from cardwatch.operators import deviation, features, signals, spend, velocity
 from cardwatch.schemas import SIGNAL_ALERT
 from cardwatch.sources import signal_store
 
@@ -83,3 +83,10 @@ def test_spend_of_a_card_is_shared_among_tasks(spark):
 def test_rolling_amounts_are_dealt_to_more_tasks(spark):
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert f"card_id, _bucket, {4 * usual}" in _shuffles(deviation.rolling_amount_stats(_transactions(spark)))
+
+
+def test_feature_sums_are_shuffled_once_per_day(spark):
+    tx = _transactions(spark).withColumn("is_fraud_label", F.lit(False))
+    alerts = spark.createDataFrame([], "card_id string, detected_at string, score double")
+    plan = features.transaction_features(tx, alerts)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY" not in plan
