@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components, stored, stored_briefly
-from cardwatch.llm.textarrays import Texts, mix, release_memory, slices
+from cardwatch.llm.textarrays import Texts, mix, releasing, slices
 from cardwatch.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -69,7 +69,6 @@ def _parts(batches, most: int = 1 << 21):
         for part in slices(batch, "text", most):
             for k in range(0, len(part), 1 << _TEXT_BITS):
                 yield part.slice(k, 1 << _TEXT_BITS)
-    release_memory()
 
 
 def _signatures(batches):
@@ -163,7 +162,7 @@ def linked(pairs: DataFrame, texts: DataFrame, order: _Order) -> DataFrame:
     met = pairs.join(named.toDF("a", "degree_a"), "a").join(named.toDF("b", "degree_b"), "b").select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     pairs = met.select("a.doc", "b.doc", "a.size", "b.size").toDF(*PAIR).distinct()
     pairs = stored(pairs.select("*", F.lit(0).alias("shared"), F.col("size_a").alias("left_a"), F.col("size_b").alias("left_b")), "pairs")
-    cut = texts.join(named, "doc_id", "left_semi").mapInArrow(order.segments, "doc long, fragment int, grams array<long>")
+    cut = texts.join(named, "doc_id", "left_semi").mapInArrow(releasing(order.segments), "doc long, fragment int, grams array<long>")
     similar = f"100 * (shared + %s) >= {MIN_SIMILARITY} * (size_a + size_b - shared - %s)"
     certain, possible = F.expr(similar % (0, 0)), F.expr(similar % (("least(left_a, left_b)",) * 2))
     found = []
@@ -211,7 +210,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    made = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, low long, high long"), "sets")
+    made = stored(texts.mapInArrow(releasing(_signatures), "doc_id long, n_shingles long, low long, high long"), "sets")
     sets = made.where("doc_id is not null")
     often = (made.where("doc_id is null").groupBy("low").agg(F.sum("n_shingles").alias("n"))
              .orderBy(F.desc("n"), "low").limit(FREQUENT_SHINGLES).select("low").toPandas()["low"])
@@ -221,7 +220,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     equal = sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"))
     own = stored(equal.select(F.col("first").alias("doc"), F.col("n_shingles").alias("size")), "representatives")
 
-    postings = texts.mapInArrow(order.prefixes, "gram long, doc long, place int")
+    postings = texts.mapInArrow(releasing(order.prefixes), "gram long, doc long, place int")
     in_gram = Window.partitionBy("gram")
     met = postings.withColumn("n", F.count("*").over(in_gram)).where("n > 1").select("gram", "doc", "place")
     met = met.join(own, "doc").withColumn("n", F.count("*").over(in_gram)).where("n > 1")

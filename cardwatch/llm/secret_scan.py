@@ -198,9 +198,10 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by a mask; other columns
     and null texts stay as they are."""
     text = F.coalesce("text", F.lit(""))
-    level = levels(docs.select(tested_tokens(text).alias("tokens")))
     base = F.concat(*[_plain(s) for s in base_spans(text).values()])
-    found = docs.withColumn("__base", base).withColumn("__tokens", tested_tokens(text))
+    # searched once: the levels need all tokens before the first text can be masked
+    found = stored(docs.select("*", base.alias("__base"), tested_tokens(text).alias("__tokens")), "secrets")
+    level = levels(found.select(F.col("__tokens").alias("tokens")))
     spans = _sorted(F.concat("__base", _random_spans(F.col("__tokens"), F.col("__base"), level)))
 
     def step(s: Column, x: Column) -> Column:

@@ -8,9 +8,10 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 from made_up import frame, odd_texts, sentence, tables
 
-from cardwatch.llm import decontamination, ngram_join, repeated_text
+from cardwatch.llm import decontamination, ngram_join, repeated_text, textarrays
 
 
 def _texts_with_copies() -> list[str | None]:
@@ -207,3 +208,14 @@ def test_missing_and_repeated_ids(spark):
     assert repeated_text.remove_repeats(docs).count() == 3
     benchmark = spark.createDataFrame([(1, "some words that stand here twice"), (None, "other")], "item_id long, text string")
     assert decontamination.without_leaks(docs, benchmark).count() <= 3
+
+
+def test_leak_search_leaves_no_tables_in_workers(spark):
+    def remembered(batches):
+        for batch in batches:
+            yield batch.set_column(0, "id", pa.array([len(textarrays._powers)] * batch.num_rows, pa.int64()))
+
+    docs = frame(spark, [sentence(random.Random(i), 80) for i in range(40)])
+    benchmark = docs.where("doc_id < 5").withColumnRenamed("doc_id", "item_id")
+    assert decontamination.leaks(docs, benchmark).count() >= 5
+    assert spark.range(0, 64, 1, 16).mapInArrow(remembered, "id long").agg({"id": "max"}).first()[0] == 0
