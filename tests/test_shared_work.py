@@ -90,3 +90,12 @@ def test_feature_sums_are_shuffled_once_per_day(spark):
     alerts = spark.createDataFrame([], "card_id string, detected_at string, score double")
     plan = features.transaction_features(tx, alerts)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY" not in plan
+
+
+def test_signals_shuffle_one_form_of_the_time(spark, capsys):
+    tx = _transactions(spark).withColumn("country", F.lit("DE"))
+    signals.all_alerts(tx).explain("formatted")
+    sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(card_id#\d+, _bucket", capsys.readouterr().out)
+    assert len(sent) == 3
+    for columns in sent:
+        assert len({re.sub(r"#.*", "", c) for c in columns.split(", ")} & {"event_time", "_us", "_pane"}) == 1
